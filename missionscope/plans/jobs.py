@@ -13,12 +13,15 @@ the clean model across the seven reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from missionscope import schemas
 from missionscope.operators.dimensions import require_unique
+from missionscope.operators.verify import blank_as_null, multiset_difference, order_violations
 from missionscope.plans import reports
 from missionscope.plans.model import DEFAULT_YEAR, CleanModel, sections
 from missionscope.sources import csv as C
@@ -63,9 +66,16 @@ def _written_model(spark: SparkSession, outputs: OutputSet, raw: RawTables, year
     return model
 
 
-def _write_all(outputs: OutputSet, frames: dict[str, DataFrame]) -> None:
-    for name, df in frames.items():
-        outputs.write(name, df)
+def _write_all(outputs: OutputSet, frames: dict[str, DataFrame], fmt: str = "parquet", **options) -> None:
+    """Write independent outputs as concurrent Spark jobs.
+
+    Small outputs would otherwise queue behind each other, each leaving most
+    of the cluster idle while its few tasks and its commit run.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = [pool.submit(outputs.write, name, df, fmt, **options) for name, df in frames.items()]
+        for future in futures:
+            future.result()
 
 
 def build_clean_model(
@@ -76,7 +86,7 @@ def build_clean_model(
     outputs = OutputSet(spark, output_dir or default_root(spark, "clean_model"))
     _write_all(outputs, CleanModel(raw, year).tables())
     outputs.commit()
-    return outputs.counts()
+    return outputs.counts(list(CLEAN_TABLES))
 
 
 def build_report_tables(
@@ -87,7 +97,7 @@ def build_report_tables(
     outputs = OutputSet(spark, output_dir or default_root(spark, "reports"))
     _write_all(outputs, _report_frames(CleanModel(raw, year)))
     outputs.commit()
-    return outputs.counts()
+    return outputs.counts(list(REPORT_TABLES))
 
 
 def build_chart_tables(
@@ -98,7 +108,7 @@ def build_chart_tables(
     outputs = OutputSet(spark, output_dir or default_root(spark, "charts"))
     _write_all(outputs, _chart_frames(CleanModel(raw, year)))
     outputs.commit()
-    return outputs.counts()
+    return outputs.counts(list(CHART_TABLES))
 
 
 def run_full_refresh(
@@ -112,7 +122,7 @@ def run_full_refresh(
     _write_all(outputs, _report_frames(model))
     _write_all(outputs, _chart_frames(model))
     outputs.commit()
-    return outputs.counts()
+    return outputs.counts([*CLEAN_TABLES, *REPORT_TABLES, *CHART_TABLES])
 
 
 # CSV round trips.
@@ -172,65 +182,6 @@ REPORT_ORDER = {
 }
 
 
-def _compare(prev: F.Column, cur: F.Column, descending: bool) -> F.Column:
-    """-1, 0 or 1: how ``prev`` orders against ``cur`` (nulls last)."""
-    before, after = (F.lit(1), F.lit(-1)) if descending else (F.lit(-1), F.lit(1))
-    return (
-        F.when(prev.isNull() & cur.isNull(), F.lit(0))
-        .when(prev.isNull(), F.lit(1))
-        .when(cur.isNull(), F.lit(-1))
-        .when(prev < cur, before)
-        .when(prev > cur, after)
-        .otherwise(F.lit(0))
-    )
-
-
-def _out_of_order(prev: list[F.Column], cur: list[F.Column], keys) -> F.Column:
-    result = F.lit(0)
-    for (_, desc), p, c in reversed(list(zip(keys, prev, cur))):
-        cmp = _compare(p, c, desc)
-        result = F.when(cmp != 0, cmp).otherwise(result)
-    return result > 0
-
-
-def order_violations(rows: DataFrame, keys, never_null=()) -> int:
-    """Adjacent pairs in file order that break the sort order.
-
-    Rows carry their file, split start and generated id. Pairs inside a split
-    are checked with a window per split; pairs across split boundaries with
-    one row per split, so no step gathers all rows in one task.
-    """
-    names = [k for k, _ in keys]
-    key_cols = [F.coalesce(F.col(k), F.lit("")) if k in never_null else F.col(k) for k in names]
-    keyed = rows.select("_file", "_start", "_id", *[c.alias(f"_k{i}") for i, c in enumerate(key_cols)])
-    ks = [f"_k{i}" for i in range(len(names))]
-    split = Window.partitionBy("_file", "_start").orderBy("_id")
-    has_prev = F.lag(F.lit(1)).over(split).isNotNull()
-    inner = keyed.select(
-        (has_prev & _out_of_order([F.lag(k).over(split) for k in ks], [F.col(k) for k in ks], keys)).alias("bad")
-    ).where(F.col("bad")).count()
-    ends = keyed.groupBy("_file", "_start").agg(
-        F.min_by(F.struct(*ks), "_id").alias("first"), F.max_by(F.struct(*ks), "_id").alias("last")
-    )
-    across = Window.orderBy("_file", "_start")
-    after_prev = _out_of_order(
-        [F.lag(F.col("last")[k]).over(across) for k in ks], [F.col("first")[k] for k in ks], keys
-    )
-    boundary = ends.select((F.lag(F.lit(1)).over(across).isNotNull() & after_prev).alias("bad")).where(F.col("bad")).count()
-    return int(inner + boundary)
-
-
-def _blank_as_null(df: DataFrame) -> DataFrame:
-    return df.select(
-        *[
-            F.when(F.col(f.name) == "", F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
-
-
 def export_reports_csv(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
@@ -242,9 +193,11 @@ def export_reports_csv(
     """
     raw = _checked_raw(spark, source_dir)
     outputs = OutputSet(spark, output_dir or default_root(spark, "reports_csv"))
-    frames = _report_frames(CleanModel(raw, year))
-    for name, df in frames.items():
-        outputs.write(name, df, fmt="csv", **C.CSV_OPTIONS)
+    # Each report is materialised once in the shared checkpoint folder: the CSV
+    # is written from that copy and compared with it, without recomputing the
+    # report from the raw extracts for every check.
+    frames = {name: df.checkpoint(eager=True) for name, df in _report_frames(CleanModel(raw, year)).items()}
+    _write_all(outputs, frames, fmt="csv", **C.CSV_OPTIONS)
     outputs.commit()
     results = []
     for name, df in frames.items():
@@ -254,13 +207,10 @@ def export_reports_csv(
             F.col("_metadata.file_block_start").alias("_start"),
             F.monotonically_increasing_id().alias("_id"),
         )
-        data = back.drop("_file", "_start", "_id")
-        expected = _blank_as_null(df)
-        n_back = data.count()
-        same = n_back == expected.count() and data.exceptAll(expected).isEmpty() and expected.exceptAll(data).isEmpty()
+        n_back, n_differing = multiset_difference(back.drop("_file", "_start", "_id"), blank_as_null(df))
         keys, never_null = REPORT_ORDER[name]
         ordered = order_violations(back, keys, never_null) == 0
-        results.append((name, int(n_back), bool(same and ordered)))
+        results.append((name, n_back, n_differing == 0 and ordered))
     return spark.createDataFrame(results, "report string, n_rows bigint, identical boolean")
 
 

@@ -72,8 +72,9 @@ class OutputSet:
         record = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
         record.write.mode("errorifexists").json(f"{self.root}/_commits/{self.version}")
 
-    def counts(self) -> DataFrame:
-        rows = [(name, n) for name, (n, _) in self.written.items()]
+    def counts(self, order: list[str] | None = None) -> DataFrame:
+        names = order or list(self.written)
+        rows = [(name, self.written[name][0]) for name in names]
         return self.spark.createDataFrame(rows, "output string, n_rows bigint")
 
 

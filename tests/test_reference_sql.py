@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck_for
+from comparison import assert_same_rows, data_dir, duck_for
 
 from missionscope.plans import audits, gdp_reports, link_reports, model, office_reports, reports
 from missionscope.plans.reference_sql import names, reference_sql
