@@ -25,12 +25,14 @@ from missionscope.sources.tables import table_path
 def _source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     """A file stream over ``path``: a folder that receives part files, or a single file.
 
-    The path is given as a one-name glob (its last character in brackets):
-    the file source then lists whatever the name matches, a folder's files or
-    the single file itself, instead of requiring a folder.
+    A plain path is given as a one-name glob (its last character in
+    brackets): the file source then lists whatever the name matches, a
+    folder's files or the single file itself, instead of requiring a folder.
+    Paths that already hold a glob pattern are used as they are.
     """
     trimmed = path.rstrip("/")
-    pattern = f"{trimmed[:-1]}[{trimmed[-1]}]"
+    is_glob = any(ch in trimmed for ch in "*?[{")
+    pattern = trimmed if is_glob else f"{trimmed[:-1]}[{trimmed[-1]}]"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
