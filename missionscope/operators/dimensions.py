@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from missionscope.functions.text import year_column
@@ -40,18 +40,28 @@ def require_unique(table: DataFrame, key: str, what: str) -> None:
         raise DuplicateKeyError(f"{what}: {key} occurs more than once for {keys}")
 
 
-def indicator_year(indicator: DataFrame, year: int, check_unique: bool = True) -> DataFrame:
+def guard_unique(table: DataFrame, key: str, what: str) -> DataFrame:
+    """``table`` unchanged, except that the plan fails if ``key`` repeats.
+
+    The check runs inside the query (a count per key and ``raise_error``), so
+    it costs no separate job; every row passes through it before any join, so
+    a repeated key fails the query even if no other table refers to it.
+    """
+    n = F.count("*").over(Window.partitionBy(key))
+    message = f"{what}: {key} occurs more than once"
+    guarded = table.withColumn("_key_rows", n)
+    return guarded.where(F.when(F.col("_key_rows") > 1, F.raise_error(F.lit(message))).otherwise(F.lit(True))).drop(
+        "_key_rows"
+    )
+
+
+def indicator_year(indicator: DataFrame, year: int) -> DataFrame:
     """(country_code, gdp) for one year of the wide indicator table.
 
     The indicator is a lookup keyed by country code; a repeated code would make
-    every lookup ambiguous, so it is rejected before any join is planned.
+    every lookup ambiguous, so the plan fails on one instead of choosing.
     """
-    if check_unique:
-        require_unique(indicator, "country_code", "indicator")
-    return indicator.select("country_code", F.col(year_column(year)).alias("gdp"))
-
+    return guard_unique(indicator, "country_code", "indicator").select(
+        "country_code", F.col(year_column(year)).alias("gdp")
+    )
 
-def lookup(left: DataFrame, right: DataFrame, left_key: str | Column, right_key: str) -> DataFrame:
-    """Left join on one key whose names differ on the two sides; misses give nulls."""
-    cond = (F.col(left_key) if isinstance(left_key, str) else left_key) == right[right_key]
-    return left.join(right, cond, "left")

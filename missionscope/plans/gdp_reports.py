@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from missionscope.functions.text import round_half_away, year_column
-from missionscope.operators.dimensions import indicator_year, require_unique
+from missionscope.operators.dimensions import guard_unique, indicator_year
 from missionscope.operators.stats import average_ranks, box_stats
 from missionscope.plans.model import DEFAULT_YEAR, CleanModel, fixed_code, with_platform
 from missionscope.plans.reports import country_detail, gdp_vs_offices
@@ -62,8 +62,8 @@ def _long_series(indicator: DataFrame) -> DataFrame:
 
 def gdp_series_for_office_countries(model: CleanModel) -> DataFrame:
     codes = model.countries.select("country_code").distinct()
-    require_unique(model.raw.gdp_indicator, "country_code", "indicator")
-    return _long_series(model.raw.gdp_indicator.join(codes, on="country_code", how="left_semi"))
+    indicator = guard_unique(model.raw.gdp_indicator, "country_code", "indicator")
+    return _long_series(indicator.join(codes, on="country_code", how="left_semi"))
 
 
 def gdp_growth_office_countries(model: CleanModel) -> DataFrame:
@@ -71,7 +71,7 @@ def gdp_growth_office_countries(model: CleanModel) -> DataFrame:
     if year <= 1960:
         raise ValueError("growth needs a previous year; year must lie between 1961 and 2023")
     codes = model.countries.select("country_code").distinct()
-    values = model.raw.gdp_indicator.select(
+    values = guard_unique(model.raw.gdp_indicator, "country_code", "indicator").select(
         "country_code", F.col(year_column(year)).alias("gdp"), F.col(year_column(year - 1)).alias("gdp_prev")
     )
     growth = F.when(F.col("gdp_prev").isNull() | (F.col("gdp_prev") == 0), F.lit(None)).otherwise(
@@ -136,8 +136,8 @@ def gdp_offices_correlation(model: CleanModel) -> DataFrame:
 
 def region_gdp_trend(model: CleanModel) -> DataFrame:
     countries = model.countries.select("country_code", "region_id")
-    require_unique(model.raw.gdp_indicator, "country_code", "indicator")
-    series = _long_series(model.raw.gdp_indicator.join(countries.select("country_code").distinct(), on="country_code", how="left_semi"))
+    indicator = guard_unique(model.raw.gdp_indicator, "country_code", "indicator")
+    series = _long_series(indicator.join(countries.select("country_code").distinct(), on="country_code", how="left_semi"))
     rows = countries.join(series, on="country_code", how="inner")
     per_region_year = rows.groupBy("region_id", "year").agg(
         F.count("gdp").alias("n_countries"),

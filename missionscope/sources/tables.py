@@ -19,10 +19,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw table, keeping exactly its declared columns."""
-    schema = schemas.RAW_TABLES[name]
-    df = spark.read.parquet(table_path(folder, name))
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read one raw table with its declared schema.
+
+    Declaring the schema skips footer-based schema inference and reads
+    exactly the declared columns; any other columns of the files are ignored.
+    """
+    return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(folder, name))
 
 
 @dataclass

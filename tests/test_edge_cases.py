@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from missionscope import schemas
 from missionscope.functions.text import round_half_away
-from missionscope.operators.dimensions import DuplicateKeyError
 from missionscope.operators.stats import box_stats
 from missionscope.plans import link_reports, model, office_reports, reports
 
@@ -126,10 +125,9 @@ def test_duplicate_indicator_code_fails(spark, tmp_path):
     # Made-up indicator rows: the same code twice.
     twice = indicator_rows(GDP_2022) + indicator_rows({"AAA": 1.0})
     spark.createDataFrame(twice, schemas.GDP_INDICATOR).write.mode("overwrite").parquet(f"{folder}/gdp_indicator.parquet")
-    with pytest.raises(DuplicateKeyError):
-        model.build_countries(spark, folder)
-    with pytest.raises(DuplicateKeyError):
-        model.lookup_indicator_year(spark, folder)
+    for query in (model.build_countries, model.lookup_indicator_year, reports.report_country_summary):
+        with pytest.raises(Exception, match="occurs more than once"):
+            query(spark, folder).collect()
 
 
 def test_link_audits(spark, folder):
