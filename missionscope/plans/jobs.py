@@ -33,19 +33,31 @@ REPORT_TABLES = ("country_summary", "region_summary", "platform_variety", "socia
 CHART_TABLES = ("offices_by_region", "gdp_box_stats", "gdp_vs_offices")
 
 
-def _report_frames(model: CleanModel) -> dict[str, DataFrame]:
+def _country_detail(model: CleanModel) -> DataFrame:
+    """The per-country detail behind three outputs, computed once.
+
+    It is the only step that aggregates sections, and it has one row per
+    country, so it is checkpointed to the shared folder and the country
+    summary, region summary and offices-by-region chart read that copy.
+    """
+    return reports.country_detail(model).checkpoint(eager=True)
+
+
+def _report_frames(model: CleanModel, detail: DataFrame | None = None) -> dict[str, DataFrame]:
     office_extract = model.raw.office_extract
+    detail = _country_detail(model) if detail is None else detail
     return {
-        "country_summary": reports.country_summary(model),
-        "region_summary": reports.region_summary(model),
+        "country_summary": reports.country_summary(model, detail),
+        "region_summary": reports.region_summary(model, detail),
         "platform_variety": reports.platform_variety(model, office_extract),
         "social_directory": reports.social_directory(model, office_extract),
     }
 
 
-def _chart_frames(model: CleanModel) -> dict[str, DataFrame]:
+def _chart_frames(model: CleanModel, detail: DataFrame | None = None) -> dict[str, DataFrame]:
+    detail = _country_detail(model) if detail is None else detail
     return {
-        "offices_by_region": reports.offices_by_region(model),
+        "offices_by_region": reports.offices_by_region(model, detail),
         "gdp_box_stats": reports.gdp_box_stats(model),
         "gdp_vs_offices": reports.gdp_vs_offices(model),
     }
@@ -119,8 +131,8 @@ def run_full_refresh(
     outputs = OutputSet(spark, output_dir or default_root(spark, "full_refresh"))
     _write_all(outputs, CleanModel(raw, year).tables())
     model = _written_model(spark, outputs, raw, year)
-    _write_all(outputs, _report_frames(model))
-    _write_all(outputs, _chart_frames(model))
+    detail = _country_detail(model)
+    _write_all(outputs, {**_report_frames(model, detail), **_chart_frames(model, detail)})
     outputs.commit()
     return outputs.counts([*CLEAN_TABLES, *REPORT_TABLES, *CHART_TABLES])
 

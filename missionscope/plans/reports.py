@@ -56,9 +56,9 @@ def country_detail(model: CleanModel) -> DataFrame:
     )
 
 
-def country_summary(model: CleanModel) -> DataFrame:
+def country_summary(model: CleanModel, detail: DataFrame | None = None) -> DataFrame:
     """Per country with GDP: offices, mean sections per office (1 place) and GDP."""
-    detail = country_detail(model)
+    detail = country_detail(model) if detail is None else detail
     return detail.select(
         "country_code",
         "country_name",
@@ -68,9 +68,9 @@ def country_summary(model: CleanModel) -> DataFrame:
     ).orderBy(F.col("n_offices").desc(), F.col("country_name").asc_nulls_last(), F.col("country_code").asc_nulls_last())
 
 
-def region_summary(model: CleanModel) -> DataFrame:
+def region_summary(model: CleanModel, detail: DataFrame | None = None) -> DataFrame:
     """Per region: countries with offices and GDP, and their unweighted mean GDP (2 places)."""
-    detail = country_detail(model)
+    detail = country_detail(model) if detail is None else detail
     per_region = detail.groupBy("region_id").agg(
         F.count("*").alias("n_countries"),
         F.avg("gdp").alias("_avg_gdp"),
@@ -120,9 +120,9 @@ def platform_variety(model: CleanModel, office_extract: DataFrame) -> DataFrame:
     )
 
 
-def offices_by_region(model: CleanModel) -> DataFrame:
+def offices_by_region(model: CleanModel, detail: DataFrame | None = None) -> DataFrame:
     """Bar-chart data: offices of countries in the country summary, per region."""
-    detail = country_detail(model)
+    detail = country_detail(model) if detail is None else detail
     per_region = detail.groupBy("region_id").agg(F.sum("n_offices").cast("long").alias("n_offices"))
     return (
         per_region.join(model.regions, on="region_id", how="inner")
