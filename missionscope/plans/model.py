@@ -28,14 +28,33 @@ def fixed_code(column: str = "pais_iso_3"):
     return recode(F.col(column), CODE_FIXES)
 
 
-def regions(office_extract: DataFrame) -> DataFrame:
+def country_triples(office_extract: DataFrame) -> DataFrame:
+    """Distinct (fixed code, country name, region label) of all office rows.
+
+    Every region label of the extract occurs in some triple, so the region
+    dimension and the country dimension both come from this one aggregation
+    and share its scan and shuffle.
+    """
+    return office_extract.select(
+        fixed_code().alias("country_code"),
+        F.col("pais_castellano").alias("country_name"),
+        F.col("region_geografica").alias("region_name"),
+    ).distinct()
+
+
+def regions(office_extract: DataFrame, triples: DataFrame | None = None) -> DataFrame:
     """Region dimension: distinct region labels of every office row, numbered in byte order."""
-    return dense_ids(office_extract, "region_geografica", "region_id").select(
-        "region_id", F.col("region_geografica").alias("region_name")
-    )
+    triples = country_triples(office_extract) if triples is None else triples
+    return dense_ids(triples, "region_name", "region_id").select("region_id", "region_name")
 
 
-def countries(office_extract: DataFrame, indicator: DataFrame, regions_df: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def countries(
+    office_extract: DataFrame,
+    indicator: DataFrame,
+    regions_df: DataFrame,
+    year: int = DEFAULT_YEAR,
+    triples: DataFrame | None = None,
+) -> DataFrame:
     """Country dimension with the GDP of ``year``.
 
     Distinct (code, name, region) triples of the extract, deduplicated before
@@ -43,18 +62,9 @@ def countries(office_extract: DataFrame, indicator: DataFrame, regions_df: DataF
     dropped and the region label is replaced by its id.
     """
     gdp = indicator_year(indicator, year)
-    triples = office_extract.select(
-        fixed_code().alias("country_code"),
-        F.col("pais_castellano").alias("country_name"),
-        F.col("region_geografica").alias("region_name"),
-    ).distinct()
-    complete = (
-        triples.join(gdp, on="country_code", how="inner")
-        .where(
-            F.col("country_name").isNotNull()
-            & F.col("region_name").isNotNull()
-            & F.col("gdp").isNotNull()
-        )
+    triples = country_triples(office_extract) if triples is None else triples
+    complete = triples.join(gdp, on="country_code", how="inner").where(
+        F.col("country_name").isNotNull() & F.col("region_name").isNotNull() & F.col("gdp").isNotNull()
     )
     return complete.join(regions_df, on="region_name", how="inner").select(
         "country_code", "country_name", "region_id", "gdp"
@@ -135,13 +145,17 @@ class CleanModel:
     def build(cls, raw: RawTables, year: int = DEFAULT_YEAR) -> "CleanModel":
         return cls(raw, year)
 
+    @cached_property
+    def triples(self) -> DataFrame:
+        return country_triples(self.raw.office_extract)
+
     @cached_property
     def regions(self) -> DataFrame:
-        return regions(self.raw.office_extract)
+        return regions(self.raw.office_extract, self.triples)
 
     @cached_property
     def countries(self) -> DataFrame:
-        return countries(self.raw.office_extract, self.raw.gdp_indicator, self.regions, self.year)
+        return countries(self.raw.office_extract, self.raw.gdp_indicator, self.regions, self.year, self.triples)
 
     @cached_property
     def offices(self) -> DataFrame:
@@ -173,8 +187,7 @@ def build_regions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_countries(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    raw = RawTables(spark, source_dir)
-    return countries(raw.office_extract, raw.gdp_indicator, regions(raw.office_extract), year)
+    return CleanModel(RawTables(spark, source_dir), year).countries
 
 
 def build_offices(spark: SparkSession, source_dir: str) -> DataFrame:
