@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from missionscope.functions import links as L
 from missionscope.functions.text import round_half_away, year_column
 from missionscope.operators.dimensions import guard_unique, indicator_year
 from missionscope.operators.stats import average_ranks, box_stats
@@ -184,6 +185,59 @@ def country_summary_with_links(model: CleanModel) -> DataFrame:
     )
 
 
+def _row_link_counts(office_extract: DataFrame) -> DataFrame:
+    """Per office row: its fixed country code and how many clean links its cell yields."""
+    cell = F.col("redes_sociales")
+    kept = F.size(F.filter(L.terminated_pieces(cell), lambda p: L.starts_with_any(p)))
+    usable = F.col("sede_id").isNotNull() & cell.isNotNull()
+    return office_extract.select(
+        fixed_code().alias("country_code"), F.when(usable, kept).otherwise(F.lit(0)).alias("n_links")
+    )
+
+
+def links_by_income_group(model: CleanModel) -> DataFrame:
+    """Digital presence of the offices by the income group of their host country.
+
+    One scan of the office extract with per-row link counts (array functions,
+    no explode), the fixed-size metadata joined at row level, one aggregation.
+    """
+    groups = model.raw.country_meta.select("country_code", "income_group")
+    rows = _row_link_counts(model.raw.office_extract).join(groups, on="country_code", how="left")
+    per_group = rows.groupBy("income_group").agg(
+        F.count("*").alias("n_offices"),
+        F.count(F.when(F.col("n_links") > 0, F.lit(1))).alias("n_offices_with_links"),
+        F.sum("n_links").cast("long").alias("n_links"),
+    )
+    return per_group.select(
+        "income_group",
+        "n_offices",
+        "n_offices_with_links",
+        "n_links",
+        (F.col("n_offices_with_links") / F.col("n_offices")).alias("share_with_links"),
+    )
+
+
+def country_digital_presence(model: CleanModel) -> DataFrame:
+    """Per clean country: GDP, office rows, their clean links and links per office, by GDP."""
+    per_code = (
+        _row_link_counts(model.raw.office_extract)
+        .where(F.col("country_code").isNotNull())
+        .groupBy("country_code")
+        .agg(F.count("*").alias("n_offices"), F.sum("n_links").cast("long").alias("n_links"))
+    )
+    joined = model.countries.join(per_code, on="country_code", how="left")
+    n_offices = F.coalesce(F.col("n_offices"), F.lit(0)).cast("long")
+    n_links = F.coalesce(F.col("n_links"), F.lit(0)).cast("long")
+    return joined.select(
+        "country_code",
+        "country_name",
+        "gdp",
+        n_offices.alias("n_offices"),
+        n_links.alias("n_links"),
+        F.when(n_offices > 0, n_links / n_offices).alias("links_per_office"),
+    ).orderBy(F.col("gdp").asc(), F.col("country_name").asc_nulls_last(), F.col("country_code").asc_nulls_last())
+
+
 # Entry points over a folder of raw extracts.
 
 
@@ -241,3 +295,11 @@ def gdp_box_stats_by_income_group_of(spark: SparkSession, source_dir: str, year:
 def country_summary_with_links_of(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     return country_summary_with_links(_model(spark, source_dir, year))
 
+
+
+def links_by_income_group_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return links_by_income_group(_model(spark, source_dir, DEFAULT_YEAR))
+
+
+def country_digital_presence_of(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return country_digital_presence(_model(spark, source_dir, year))

@@ -26,6 +26,7 @@ from missionscope.plans import reports
 from missionscope.plans.model import DEFAULT_YEAR, CleanModel, sections
 from missionscope.sources import csv as C
 from missionscope.sources.outputs import OutputSet, default_root, read_latest
+from missionscope.session import shared_dir
 from missionscope.sources.tables import RawTables
 
 CLEAN_TABLES = ("regions", "countries", "offices", "sections", "social_links")
@@ -40,6 +41,7 @@ def _country_detail(model: CleanModel) -> DataFrame:
     country, so it is checkpointed to the shared folder and the country
     summary, region summary and offices-by-region chart read that copy.
     """
+    shared_dir(model.raw.spark)
     return reports.country_detail(model).checkpoint(eager=True)
 
 
@@ -208,6 +210,7 @@ def export_reports_csv(
     # Each report is materialised once in the shared checkpoint folder: the CSV
     # is written from that copy and compared with it, without recomputing the
     # report from the raw extracts for every check.
+    shared_dir(spark)
     frames = {name: df.checkpoint(eager=True) for name, df in _report_frames(CleanModel(raw, year)).items()}
     _write_all(outputs, frames, fmt="csv", **C.CSV_OPTIONS)
     outputs.commit()

@@ -33,12 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
     own; a cluster session without it is an error, because a machine-local
     folder is not visible to the executors.
     """
-    conf = spark.sparkContext.getConf()
-    folder = spark.conf.get(CHECKPOINT_KEY, None) or conf.get(CHECKPOINT_KEY, None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    folder = spark.conf.get(CHECKPOINT_KEY, None) or context.getConf().get(CHECKPOINT_KEY, None)
     if folder:
-        return folder.rstrip("/")
+        context.setCheckpointDir(folder)
+        return context.getCheckpointDir().rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")

@@ -60,6 +60,8 @@ QUERIES = {
     "region_gdp_trend": gdp_reports.region_gdp_trend_of,
     "gdp_box_stats_by_income_group": gdp_reports.gdp_box_stats_by_income_group_of,
     "country_summary_with_links": gdp_reports.country_summary_with_links_of,
+    "links_by_income_group": gdp_reports.links_by_income_group_of,
+    "country_digital_presence": gdp_reports.country_digital_presence_of,
     "validate_raw_inputs": audits.validate_raw_inputs_of,
     "coverage_counts": audits.coverage_counts_of,
 }
