@@ -1,12 +1,16 @@
 """Checks and headline counts that show how raw rows flow into the clean model.
 
-Each check or measure is one global aggregate (a single row, present even
-when nothing fails); the rows are unioned, so the whole report costs one pass
-per input plus the joins the checks need.
+Measures that read the same rows are computed together in one global
+aggregate and turned into rows afterwards, so each input is scanned once per
+kind of work (plain counts, whole-row grouping, a join) rather than once per
+measure. Global aggregates always return their row, so every check or
+measure is present even when nothing fails.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,63 +19,94 @@ from missionscope.plans.model import CleanModel, link_candidates
 from missionscope.sources.tables import RawTables
 
 
-def _row(df: DataFrame, value: F.Column, **labels: str) -> DataFrame:
-    cols = [F.lit(v).alias(k) for k, v in labels.items()]
-    return df.agg(F.coalesce(value, F.lit(0)).cast("long").alias("_value")).select(*cols, "_value")
+def _as_rows(totals: DataFrame, labels: dict[str, dict[str, str]], value_name: str) -> DataFrame:
+    """Turn a one-row aggregate into one row per column, labelled by ``labels``.
+
+    ``labels`` maps each column of ``totals`` to the label columns of its row.
+    """
+    label_names = list(next(iter(labels.values())))
+    entries = [
+        F.struct(
+            *[F.lit(tag[name]).alias(name) for name in label_names],
+            F.coalesce(F.col(column), F.lit(0)).cast("long").alias(value_name),
+        )
+        for column, tag in labels.items()
+    ]
+    return totals.select(F.explode(F.array(*entries)).alias("_m")).select("_m.*")
 
 
-def _repeated_rows(df: DataFrame) -> DataFrame:
-    """Copies beyond the first of each distinct whole row, as a one-column frame."""
-    return df.groupBy(*df.columns).agg((F.count("*") - 1).alias("extra"))
+def _repeated_copies(df: DataFrame) -> DataFrame:
+    """One row: copies beyond the first of each distinct whole row, summed."""
+    per_row = df.groupBy(*df.columns).agg((F.count("*") - 1).alias("_extra"))
+    return per_row.agg(F.sum("_extra").alias("repeated_row"))
 
 
 def validate_raw_inputs(office_extract: DataFrame, section_extract: DataFrame, indicator: DataFrame) -> DataFrame:
     oe, se = office_extract, section_extract
     code = F.col("pais_iso_3")
-    office_ids = oe.select("sede_id").where(F.col("sede_id").isNotNull()).distinct()
-    unknown = se.where(F.col("sede_id").isNotNull()).join(office_ids, on="sede_id", how="left_anti")
-    dup_codes = indicator.groupBy("country_code").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    checks = [
-        _row(oe, F.count(F.when(F.col("sede_id").isNull(), 1)), table="office_extract", check="null_sede_id"),
-        _row(_repeated_rows(oe), F.sum("extra"), table="office_extract", check="repeated_row"),
-        _row(oe, F.count(F.when(code == "GRB", 1)), table="office_extract", check="miscoded_country"),
-        _row(
-            oe,
-            F.count(F.when(code.isNull() | F.col("pais_castellano").isNull() | F.col("region_geografica").isNull(), 1)),
-            table="office_extract",
-            check="null_country_field",
-        ),
-        _row(se, F.count(F.when(F.col("sede_id").isNull(), 1)), table="section_extract", check="null_sede_id"),
-        _row(unknown, F.count("*"), table="section_extract", check="unknown_office"),
-        _row(_repeated_rows(se), F.sum("extra"), table="section_extract", check="repeated_row"),
-        _row(dup_codes, F.sum("n"), table="gdp_indicator", check="duplicate_code"),
+    office_counts = oe.agg(
+        F.count(F.when(F.col("sede_id").isNull(), 1)).alias("null_sede_id"),
+        F.count(F.when(code == "GRB", 1)).alias("miscoded_country"),
+        F.count(
+            F.when(code.isNull() | F.col("pais_castellano").isNull() | F.col("region_geografica").isNull(), 1)
+        ).alias("null_country_field"),
+    )
+    known = oe.select("sede_id").where(F.col("sede_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    section_counts = se.select("sede_id").join(known, on="sede_id", how="left").agg(
+        F.count(F.when(F.col("sede_id").isNull(), 1)).alias("null_sede_id"),
+        F.count(F.when(F.col("sede_id").isNotNull() & F.col("_known").isNull(), 1)).alias("unknown_office"),
+    )
+    dup_codes = (
+        indicator.groupBy("country_code").agg(F.count("*").alias("n")).where(F.col("n") > 1).agg(F.sum("n").alias("duplicate_code"))
+    )
+
+    def tags(table: str, *checks: str) -> dict[str, dict[str, str]]:
+        return {c: {"table": table, "check": c} for c in checks}
+
+    parts = [
+        _as_rows(office_counts, tags("office_extract", "null_sede_id", "miscoded_country", "null_country_field"), "n_failing"),
+        _as_rows(_repeated_copies(oe), tags("office_extract", "repeated_row"), "n_failing"),
+        _as_rows(section_counts, tags("section_extract", "null_sede_id", "unknown_office"), "n_failing"),
+        _as_rows(_repeated_copies(se), tags("section_extract", "repeated_row"), "n_failing"),
+        _as_rows(dup_codes, tags("gdp_indicator", "duplicate_code"), "n_failing"),
     ]
-    out = checks[0]
-    for part in checks[1:]:
-        out = out.unionByName(part)
-    return out.withColumnRenamed("_value", "n_failing")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def coverage_counts(model: CleanModel) -> DataFrame:
     raw = model.raw
-    country_codes = model.countries.select("country_code").distinct()
-    section_offices = model.sections.select("office_id").where(F.col("office_id").isNotNull()).distinct()
-    links = model.social_links.withColumn("platform", L.platform_of(F.col("url")))
-    measures = [
-        _row(model.offices, F.count("*"), measure="offices"),
-        _row(model.countries, F.count("*"), measure="countries"),
-        _row(model.offices.join(country_codes, on="country_code", how="left_semi"), F.count("*"), measure="offices_in_countries"),
-        _row(model.offices.join(section_offices, on="office_id", how="left_anti"), F.count("*"), measure="offices_without_sections"),
-        _row(raw.section_extract, F.count("*"), measure="raw_sections"),
-        _row(model.sections, F.count("*"), measure="clean_sections"),
-        _row(link_candidates(raw.office_extract), F.count("*"), measure="link_pieces_before_filter"),
-        _row(model.social_links, F.count("*"), measure="clean_links"),
-        _row(links, F.count(F.when(F.col("platform") == L.NO_PLATFORM, 1)), measure="links_empty_label"),
+    in_countries = model.countries.select("country_code").distinct().withColumn("_in_countries", F.lit(True))
+    with_sections = (
+        model.sections.select("office_id").where(F.col("office_id").isNotNull()).distinct().withColumn("_has_sections", F.lit(True))
+    )
+    office_totals = (
+        model.offices.join(in_countries, on="country_code", how="left")
+        .join(with_sections, on="office_id", how="left")
+        .agg(
+            F.count("*").alias("offices"),
+            F.count("_in_countries").alias("offices_in_countries"),
+            F.count(F.when(F.col("_has_sections").isNull(), 1)).alias("offices_without_sections"),
+        )
+    )
+    candidates = link_candidates(raw.office_extract)
+    kept = L.starts_with_any(F.col("url"))
+    link_totals = candidates.agg(
+        F.count("*").alias("link_pieces_before_filter"),
+        F.count(F.when(kept, 1)).alias("clean_links"),
+        F.count(F.when(kept & (L.platform_of(F.col("url")) == L.NO_PLATFORM), 1)).alias("links_empty_label"),
+    )
+
+    def tags(*measures: str) -> dict[str, dict[str, str]]:
+        return {m: {"measure": m} for m in measures}
+
+    parts = [
+        _as_rows(office_totals, tags("offices", "offices_in_countries", "offices_without_sections"), "value"),
+        _as_rows(model.countries.agg(F.count("*").alias("countries")), tags("countries"), "value"),
+        _as_rows(raw.section_extract.agg(F.count("*").alias("raw_sections")), tags("raw_sections"), "value"),
+        _as_rows(model.sections.agg(F.count("*").alias("clean_sections")), tags("clean_sections"), "value"),
+        _as_rows(link_totals, tags("link_pieces_before_filter", "clean_links", "links_empty_label"), "value"),
     ]
-    out = measures[0]
-    for part in measures[1:]:
-        out = out.unionByName(part)
-    return out.withColumnRenamed("_value", "value")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def validate_raw_inputs_of(spark: SparkSession, source_dir: str) -> DataFrame:
