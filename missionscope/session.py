@@ -8,6 +8,21 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Settings the jobs are designed for on a large cluster. Adaptive execution
+# sizes shuffle partitions from measured data, broadcasts small join sides
+# only after measuring them, and splits skewed join partitions (one office
+# can hold a large share of all sections).
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "missionscope") -> SparkSession:
     """A local session for development and tests: AQE on, UI off, UTC."""
