@@ -66,9 +66,13 @@ def countries(
     complete = triples.join(gdp, on="country_code", how="inner").where(
         F.col("country_name").isNotNull() & F.col("region_name").isNotNull() & F.col("gdp").isNotNull()
     )
-    return complete.join(regions_df, on="region_name", how="inner").select(
-        "country_code", "country_name", "region_id", "gdp"
+    # Every label has an id, since both come from the same column; a miss
+    # would mean the dimension is out of step with the extract, so it fails.
+    encoded = complete.join(regions_df, on="region_name", how="left")
+    region_id = F.when(F.col("region_id").isNull(), F.raise_error(F.lit("region label without id"))).otherwise(
+        F.col("region_id")
     )
+    return encoded.select("country_code", "country_name", region_id.alias("region_id"), "gdp")
 
 
 def offices(office_extract: DataFrame) -> DataFrame:

@@ -69,20 +69,25 @@ def country_summary(model: CleanModel, detail: DataFrame | None = None) -> DataF
 
 
 def region_summary(model: CleanModel, detail: DataFrame | None = None) -> DataFrame:
-    """Per region: countries with offices and GDP, and their unweighted mean GDP (2 places)."""
+    """Per region: countries with offices and GDP, and their unweighted mean GDP (2 places).
+
+    Written in Spark SQL over the DataFrames passed as named arguments; it
+    compiles to the same plan as the DataFrame form.
+    """
     detail = country_detail(model) if detail is None else detail
-    per_region = detail.groupBy("region_id").agg(
-        F.count("*").alias("n_countries"),
-        F.avg("gdp").alias("_avg_gdp"),
-    )
-    return (
-        per_region.join(model.regions, on="region_id", how="inner")
-        .select(
-            "region_name",
-            F.col("n_countries").cast("long").alias("n_countries"),
-            round_half_away(F.col("_avg_gdp"), 2).alias("avg_gdp"),
-        )
-        .orderBy(F.col("avg_gdp").desc_nulls_last(), F.col("region_name").asc_nulls_last())
+    spark = detail.sparkSession
+    return spark.sql(
+        """
+        SELECT r.region_name,
+               CAST(count(*) AS BIGINT) AS n_countries,
+               round(avg(d.gdp) * 100D, 0) / 100D AS avg_gdp
+        FROM {detail} AS d
+        JOIN {regions} AS r ON r.region_id = d.region_id
+        GROUP BY r.region_name
+        ORDER BY avg_gdp DESC NULLS LAST, r.region_name ASC NULLS LAST
+        """,
+        detail=detail,
+        regions=model.regions,
     )
 
 
@@ -121,13 +126,19 @@ def platform_variety(model: CleanModel, office_extract: DataFrame) -> DataFrame:
 
 
 def offices_by_region(model: CleanModel, detail: DataFrame | None = None) -> DataFrame:
-    """Bar-chart data: offices of countries in the country summary, per region."""
+    """Bar-chart data: offices of countries in the country summary, per region (Spark SQL)."""
     detail = country_detail(model) if detail is None else detail
-    per_region = detail.groupBy("region_id").agg(F.sum("n_offices").cast("long").alias("n_offices"))
-    return (
-        per_region.join(model.regions, on="region_id", how="inner")
-        .select("region_name", "n_offices")
-        .orderBy(F.col("n_offices").desc(), F.col("region_name").asc_nulls_last())
+    spark = detail.sparkSession
+    return spark.sql(
+        """
+        SELECT r.region_name, CAST(sum(d.n_offices) AS BIGINT) AS n_offices
+        FROM {detail} AS d
+        JOIN {regions} AS r ON r.region_id = d.region_id
+        GROUP BY r.region_name
+        ORDER BY n_offices DESC, r.region_name ASC NULLS LAST
+        """,
+        detail=detail,
+        regions=model.regions,
     )
 
 
