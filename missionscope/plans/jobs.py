@@ -207,25 +207,29 @@ def export_reports_csv(
     """
     raw = _checked_raw(spark, source_dir)
     outputs = OutputSet(spark, output_dir or default_root(spark, "reports_csv"))
-    # Each report is materialised once in the shared checkpoint folder: the CSV
-    # is written from that copy and compared with it, without recomputing the
-    # report from the raw extracts for every check.
     shared_dir(spark)
-    frames = {name: df.checkpoint(eager=True) for name, df in _report_frames(CleanModel(raw, year)).items()}
-    _write_all(outputs, frames, fmt="csv", **C.CSV_OPTIONS)
-    outputs.commit()
-    results = []
-    for name, df in frames.items():
-        back = C.read_csv(spark, outputs.path(name), df.schema).select(
+
+    def export(name: str, report: DataFrame) -> tuple[str, int, bool]:
+        # The report is materialised once in the shared checkpoint folder: the
+        # CSV is written from that copy and compared with it, without
+        # recomputing the report from the raw extracts for every check.
+        copy = report.checkpoint(eager=True)
+        outputs.write(name, copy, "csv", **C.CSV_OPTIONS)
+        back = C.read_csv(spark, outputs.path(name), copy.schema).select(
             "*",
             F.col("_metadata.file_name").alias("_file"),
             F.col("_metadata.file_block_start").alias("_start"),
             F.monotonically_increasing_id().alias("_id"),
         )
-        n_back, n_differing = multiset_difference(back.drop("_file", "_start", "_id"), blank_as_null(df))
+        n_back, n_differing = multiset_difference(back.drop("_file", "_start", "_id"), blank_as_null(copy))
         keys, never_null = REPORT_ORDER[name]
         ordered = order_violations(back, keys, never_null) == 0
-        results.append((name, n_back, n_differing == 0 and ordered))
+        return name, n_back, n_differing == 0 and ordered
+
+    frames = _report_frames(CleanModel(raw, year))
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        results = [f.result() for f in [pool.submit(export, name, df) for name, df in frames.items()]]
+    outputs.commit()
     return spark.createDataFrame(results, "report string, n_rows bigint, identical boolean")
 
 
