@@ -23,13 +23,13 @@ from missionscope import schemas
 from missionscope.operators.dimensions import require_unique
 from missionscope.operators.verify import blank_as_null, multiset_difference, order_violations
 from missionscope.plans import reports
-from missionscope.plans.model import DEFAULT_YEAR, CleanModel, sections
+from missionscope.plans.model import CLEAN_TABLE_NAMES, DEFAULT_YEAR, CleanModel, sections
 from missionscope.sources import csv as C
 from missionscope.sources.outputs import OutputSet, default_root, read_latest
 from missionscope.session import shared_dir
 from missionscope.sources.tables import RawTables
 
-CLEAN_TABLES = ("regions", "countries", "offices", "sections", "social_links")
+CLEAN_TABLES = CLEAN_TABLE_NAMES
 REPORT_TABLES = ("country_summary", "region_summary", "platform_variety", "social_directory")
 CHART_TABLES = ("offices_by_region", "gdp_box_stats", "gdp_vs_offices")
 
@@ -74,10 +74,8 @@ def _checked_raw(spark: SparkSession, source_dir: str) -> RawTables:
 
 def _written_model(spark: SparkSession, outputs: OutputSet, raw: RawTables, year: int) -> CleanModel:
     """A clean model whose tables are read back from this run's written copies."""
-    model = CleanModel(raw, year)
-    for name in CLEAN_TABLES:
-        model.__dict__[name] = spark.read.parquet(outputs.path(name))
-    return model
+    tables = {name: spark.read.parquet(outputs.path(name)) for name in CLEAN_TABLES}
+    return CleanModel.from_tables(raw, tables, year)
 
 
 def _write_all(outputs: OutputSet, frames: dict[str, DataFrame], fmt: str = "parquet", **options) -> None:

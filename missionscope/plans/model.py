@@ -22,6 +22,8 @@ from missionscope.sources.tables import RawTables
 
 DEFAULT_YEAR = 2022
 
+CLEAN_TABLE_NAMES = ("regions", "countries", "offices", "sections", "social_links")
+
 
 def fixed_code(column: str = "pais_iso_3"):
     """The extract's host-country code with miscoded values replaced."""
@@ -149,6 +151,16 @@ class CleanModel:
     def build(cls, raw: RawTables, year: int = DEFAULT_YEAR) -> "CleanModel":
         return cls(raw, year)
 
+    @classmethod
+    def from_tables(cls, raw: RawTables, tables: dict[str, DataFrame], year: int = DEFAULT_YEAR) -> "CleanModel":
+        """A model whose clean tables are given, e.g. read back from a written run."""
+        model = cls(raw, year)
+        for name, df in tables.items():
+            if name not in CLEAN_TABLE_NAMES:
+                raise ValueError(f"not a clean table: {name}")
+            model.__dict__[name] = df
+        return model
+
     @cached_property
     def triples(self) -> DataFrame:
         return country_triples(self.raw.office_extract)

@@ -15,6 +15,7 @@ query's first run; the provider of an existing checkpoint cannot change.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from missionscope import schemas
 from missionscope.plans.model import sections, social_links
@@ -39,16 +40,21 @@ def _source(spark: SparkSession, path: str, schema, max_files_per_trigger: int |
     return reader.parquet(pattern)
 
 
-def _run(frame: DataFrame, output_dir: str, checkpoint_dir: str, name: str) -> None:
-    query = (
+def _start(frame: DataFrame, output_dir: str, checkpoint_dir: str, name: str, processing_time: str | None) -> StreamingQuery:
+    writer = (
         frame.writeStream.format("parquet")
         .outputMode("append")
         .option("path", output_dir)
         .option("checkpointLocation", checkpoint_dir)
         .queryName(f"{name}_{new_version()[-12:]}")
-        .trigger(availableNow=True)
-        .start()
     )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _run(frame: DataFrame, output_dir: str, checkpoint_dir: str, name: str) -> None:
+    """Process everything available now, then stop: an incremental batch run."""
+    query = _start(frame, output_dir, checkpoint_dir, name, None)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -108,3 +114,29 @@ def stream_clean_sections(
 ) -> DataFrame:
     out, cp = _folders(spark, "stream_clean_sections", output_dir, checkpoint_dir)
     return stream_clean_sections_from(spark, table_path(source_dir, "section_extract"), out, cp, max_files_per_trigger)
+
+
+def start_social_links_stream(
+    spark: SparkSession,
+    source_path: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the link table current: a query that picks up new extract files every trigger."""
+    rows = _source(spark, source_path, schemas.OFFICE_EXTRACT, max_files_per_trigger)
+    return _start(social_links(rows), output_dir, checkpoint_dir, "social_links", processing_time)
+
+
+def start_clean_sections_stream(
+    spark: SparkSession,
+    source_path: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the section table current, appending only pairs never seen before."""
+    rows = _source(spark, source_path, schemas.SECTION_EXTRACT, max_files_per_trigger)
+    return _start(sections(rows), output_dir, checkpoint_dir, "clean_sections", processing_time)

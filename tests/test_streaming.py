@@ -40,3 +40,19 @@ def test_clean_sections_stream_emits_each_pair_once(spark, tmp_path):
         part.write.parquet(str(source / f"part{i}"), mode="errorifexists")
         got = incremental.stream_clean_sections_from(spark, f"{source}/*", out, cp)
     assert_same_rows(got.collect(), model.sections(raw.section_extract).collect())
+
+
+def test_continuous_query_picks_up_new_files(spark, tmp_path):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    source = tmp_path / "source"
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    first, second = _parts(raw.office_extract, 2)
+    first.write.parquet(str(source / "part0"))
+    query = incremental.start_social_links_stream(spark, f"{source}/*", out, cp, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        second.write.parquet(str(source / "part1"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(spark.read.parquet(out).collect(), model.social_links(raw.office_extract).collect())
