@@ -190,13 +190,23 @@ def duplicate_office_rows(office_extract: DataFrame) -> DataFrame:
 
 
 def duplicate_section_pairs(section_extract: DataFrame) -> DataFrame:
+    """Pairs on several raw rows, with distinct heads and exact copies.
+
+    Three grouping steps, each over the previous one's output: whole rows,
+    then (pair, head), then pair. Every step is a plain partial aggregation,
+    so no distinct-count expansion doubles the rows and a pair listed very
+    often is pre-aggregated on every partition before it is shuffled.
+    """
     versions = section_extract.groupBy(*section_extract.columns).agg(F.count("*").alias("_copies"))
-    per_pair = versions.groupBy(
+    per_head = versions.groupBy("sede_id", "sede_desc_castellano", "titular").agg(
+        F.sum("_copies").alias("_rows"), F.count("*").alias("_versions")
+    )
+    per_pair = per_head.groupBy(
         F.col("sede_id").alias("office_id"), F.col("sede_desc_castellano").alias("section_name")
     ).agg(
-        F.sum("_copies").cast("long").alias("n_rows"),
-        F.count_distinct("titular").alias("n_heads"),
-        F.count("*").alias("_versions"),
+        F.sum("_rows").cast("long").alias("n_rows"),
+        F.count("titular").alias("n_heads"),
+        F.sum("_versions").alias("_versions"),
     )
     return per_pair.where(F.col("n_rows") >= 2).select(
         "office_id", "section_name", "n_rows", "n_heads", (F.col("n_rows") - F.col("_versions")).alias("n_exact_copies")
