@@ -75,6 +75,7 @@ def platform_of(url: Column, platforms: Sequence[str] = PLATFORMS) -> Column:
 
 
 def ends_with_separator(cell: Column, separator: str = LINK_SEPARATOR) -> Column:
+    """True when the cell ends with the separator, i.e. its last link is terminated."""
     return cell.endswith(separator)
 
 

@@ -42,6 +42,7 @@ def _repeated_copies(df: DataFrame) -> DataFrame:
 
 
 def validate_raw_inputs(office_extract: DataFrame, section_extract: DataFrame, indicator: DataFrame) -> DataFrame:
+    """Rows failing each of eight named checks on the three raw inputs, all checks present."""
     oe, se = office_extract, section_extract
     code = F.col("pais_iso_3")
     office_counts = oe.agg(
@@ -74,6 +75,7 @@ def validate_raw_inputs(office_extract: DataFrame, section_extract: DataFrame, i
 
 
 def coverage_counts(model: CleanModel) -> DataFrame:
+    """Nine headline counts from raw rows to clean tables and link labels, all present."""
     raw = model.raw
     in_countries = model.countries.select("country_code").distinct().withColumn("_in_countries", F.lit(True))
     with_sections = (

@@ -26,6 +26,7 @@ def _real_countries(indicator: DataFrame, meta: DataFrame) -> DataFrame:
 
 
 def indicator_countries_only(indicator: DataFrame, meta: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """One year of the indicator for real countries (metadata with a region), aggregates removed."""
     return _real_countries(indicator, meta).select(
         "country_code", "country_name", "income_group", F.col(year_column(year)).alias("gdp")
     )
@@ -34,6 +35,7 @@ def indicator_countries_only(indicator: DataFrame, meta: DataFrame, year: int =
 def countries_without_offices(
     indicator: DataFrame, meta: DataFrame, office_extract: DataFrame, year: int = DEFAULT_YEAR
 ) -> DataFrame:
+    """Real countries of the indicator that host no office, richest first."""
     hosts = office_extract.select(fixed_code().alias("country_code")).where(F.col("country_code").isNotNull())
     return (
         _real_countries(indicator, meta)
@@ -44,6 +46,7 @@ def countries_without_offices(
 
 
 def countries_without_gdp(office_extract: DataFrame, indicator: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Host-country codes that drop out of the GDP reports, with the cause and office rows lost."""
     rows = office_extract.select(fixed_code().alias("country_code")).where(F.col("country_code").isNotNull())
     per_code = rows.groupBy("country_code").agg(F.count("*").alias("n_offices"))
     gdp = indicator_year(indicator, year).withColumn("_listed", F.lit(True))
@@ -62,12 +65,14 @@ def _long_series(indicator: DataFrame) -> DataFrame:
 
 
 def gdp_series_for_office_countries(model: CleanModel) -> DataFrame:
+    """Long-form (code, year, gdp) history of the clean countries' codes, null cells dropped."""
     codes = model.countries.select("country_code").distinct()
     indicator = guard_unique(model.raw.gdp_indicator, "country_code", "indicator")
     return _long_series(indicator.join(codes, on="country_code", how="left_semi"))
 
 
 def gdp_growth_office_countries(model: CleanModel) -> DataFrame:
+    """Value of the model's year, the year before and their growth for each clean country code."""
     year = model.year
     if year <= 1960:
         raise ValueError("growth needs a previous year; year must lie between 1961 and 2023")
@@ -97,6 +102,7 @@ def country_gdp_rank_in_region(model: CleanModel) -> DataFrame:
 
 
 def offices_by_income_group(model: CleanModel) -> DataFrame:
+    """Country-summary rows per income group: countries, offices and unrounded mean GDP."""
     groups = model.raw.country_meta.select("country_code", "income_group")
     detail = country_detail(model).join(groups, on="country_code", how="left")
     return detail.groupBy("income_group").agg(
@@ -107,6 +113,7 @@ def offices_by_income_group(model: CleanModel) -> DataFrame:
 
 
 def region_gdp_weighted_by_offices(model: CleanModel) -> DataFrame:
+    """Per region: offices, mean GDP over countries and mean GDP over offices."""
     detail = country_detail(model)
     per_region = detail.groupBy("region_id").agg(
         F.sum("n_offices").cast("long").alias("n_offices"),
@@ -136,6 +143,7 @@ def gdp_offices_correlation(model: CleanModel) -> DataFrame:
 
 
 def region_gdp_trend(model: CleanModel) -> DataFrame:
+    """Per region and year: count, mean, minimum and maximum GDP of the clean countries."""
     countries = model.countries.select("country_code", "region_id")
     indicator = guard_unique(model.raw.gdp_indicator, "country_code", "indicator")
     series = _long_series(indicator.join(countries.select("country_code").distinct(), on="country_code", how="left_semi"))
@@ -152,6 +160,7 @@ def region_gdp_trend(model: CleanModel) -> DataFrame:
 
 
 def gdp_box_stats_by_income_group(model: CleanModel) -> DataFrame:
+    """Box statistics of clean-country GDP by income group (missing group is null), by median."""
     groups = model.raw.country_meta.select("country_code", "income_group")
     values = model.countries.join(groups, on="country_code", how="left").select("income_group", "gdp")
     stats = box_stats(values, ["income_group"], "gdp")
@@ -168,6 +177,7 @@ def gdp_box_stats_by_income_group(model: CleanModel) -> DataFrame:
 
 
 def country_summary_with_links(model: CleanModel) -> DataFrame:
+    """Country summary plus clean links of the country's offices and their platform count."""
     pairs = model.offices.select("office_id", "country_code").where(F.col("country_code").isNotNull()).distinct()
     links = with_platform(model.social_links).join(pairs, on="office_id", how="inner")
     per_country = links.groupBy("country_code").agg(

@@ -28,6 +28,7 @@ def _kept_count(cell: F.Column) -> F.Column:
 
 
 def rejected_links(office_extract: DataFrame) -> DataFrame:
+    """Candidate pieces failing the prefix test, with a reason (empty, leading space, handle, other)."""
     candidates = link_candidates(office_extract)
     return candidates.where(~L.starts_with_any(F.col("url"))).select(
         "office_id", "url", L.rejection_reason(F.col("url")).alias("reason")
@@ -35,6 +36,7 @@ def rejected_links(office_extract: DataFrame) -> DataFrame:
 
 
 def unterminated_link_cells(office_extract: DataFrame) -> DataFrame:
+    """Rows whose non-empty cell lacks the final separator: the lost piece and the links kept."""
     cell = F.col("redes_sociales")
     rows = _with_cell(office_extract).where((cell != "") & ~L.ends_with_separator(cell))
     return rows.select(
@@ -45,6 +47,7 @@ def unterminated_link_cells(office_extract: DataFrame) -> DataFrame:
 
 
 def link_quality_by_region(office_extract: DataFrame) -> DataFrame:
+    """Per region label: rows, cells, pieces before the last, kept, rejected and unterminated cells."""
     cell = F.col("redes_sociales")
     has_cell = F.col("sede_id").isNotNull() & cell.isNotNull()
     n_pieces = F.size(L.terminated_pieces(cell))
@@ -66,6 +69,7 @@ def link_quality_by_region(office_extract: DataFrame) -> DataFrame:
 
 
 def platform_counts(office_extract: DataFrame) -> DataFrame:
+    """Per platform label: clean links, distinct offices and distinct URLs."""
     links = with_platform(social_links(office_extract))
     return links.groupBy("platform").agg(
         F.count("*").alias("n_links"),
@@ -75,6 +79,7 @@ def platform_counts(office_extract: DataFrame) -> DataFrame:
 
 
 def platform_counts_by_region(office_extract: DataFrame) -> DataFrame:
+    """Clean links and distinct offices per (region label, platform)."""
     links = with_platform(social_links(office_extract, "region_geografica"))
     return links.groupBy("region_geografica", "platform").agg(
         F.count("*").alias("n_links"),
@@ -83,6 +88,7 @@ def platform_counts_by_region(office_extract: DataFrame) -> DataFrame:
 
 
 def platform_share_by_country(office_extract: DataFrame) -> DataFrame:
+    """Clean links per (fixed country code, platform) and their share of the country's links."""
     rows = office_extract.withColumn("country_code", fixed_code())
     links = with_platform(social_links(rows, "country_code"))
     counts = links.groupBy("country_code", "platform").agg(F.count("*").alias("n_links"))
@@ -132,6 +138,7 @@ def offices_without_links(office_extract: DataFrame) -> DataFrame:
 
 
 def shared_link_urls(office_extract: DataFrame) -> DataFrame:
+    """URLs used by two or more offices, with the sorted list of those offices."""
     pairs = social_links(office_extract).select("url", "office_id").distinct()
     return (
         pairs.groupBy("url")

@@ -133,6 +133,7 @@ def link_pieces(office_extract: DataFrame) -> DataFrame:
 
 
 def with_platform(links_df: DataFrame, url: str = "url") -> DataFrame:
+    """Add the platform label of each URL (first matching rule, else the empty label)."""
     return links_df.withColumn("platform", L.platform_of(F.col(url)))
 
 
@@ -199,22 +200,27 @@ class CleanModel:
 
 
 def build_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The region dimension of the extracts in ``source_dir``."""
     return regions(RawTables(spark, source_dir).office_extract)
 
 
 def build_countries(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The country dimension of the extracts in ``source_dir`` for ``year``."""
     return CleanModel(RawTables(spark, source_dir), year).countries
 
 
 def build_offices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The office table of the extracts in ``source_dir``."""
     return offices(RawTables(spark, source_dir).office_extract)
 
 
 def build_sections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The section table of the extracts in ``source_dir``."""
     return sections(RawTables(spark, source_dir).section_extract)
 
 
 def build_social_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The social-link table of the extracts in ``source_dir``."""
     return social_links(RawTables(spark, source_dir).office_extract)
 
 

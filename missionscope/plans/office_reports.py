@@ -21,11 +21,13 @@ def _office_ids(office_extract: DataFrame) -> DataFrame:
 
 
 def offices_without_sections(office_extract: DataFrame, section_extract: DataFrame) -> DataFrame:
+    """Distinct office rows whose id has no row in the section extract."""
     with_sections = section_extract.select(F.col("sede_id").alias("office_id")).where(F.col("office_id").isNotNull())
     return offices(office_extract).distinct().join(with_sections, on="office_id", how="left_anti")
 
 
 def orphan_sections(office_extract: DataFrame, section_extract: DataFrame) -> DataFrame:
+    """Clean sections whose office id is null or unknown to the office extract, with the reason."""
     clean = sections(section_extract)
     null_office = clean.where(F.col("office_id").isNull()).withColumn("reason", F.lit("null_office"))
     unknown = (
@@ -37,6 +39,7 @@ def orphan_sections(office_extract: DataFrame, section_extract: DataFrame) -> Da
 
 
 def sections_per_office(office_extract: DataFrame, section_extract: DataFrame) -> DataFrame:
+    """Clean sections per distinct (office id, fixed country code), zero included."""
     pairs = offices(office_extract).select("office_id", "country_code").distinct()
     return pairs.join(section_counts(sections(section_extract)), on="office_id", how="left").select(
         "office_id",
@@ -53,6 +56,7 @@ def _sections_by_office_id(office_extract: DataFrame, section_extract: DataFrame
 
 
 def sections_per_office_histogram(office_extract: DataFrame, section_extract: DataFrame) -> DataFrame:
+    """Number of distinct office ids per clean-section count, zero included."""
     per_office = _sections_by_office_id(office_extract, section_extract)
     return per_office.groupBy("n_sections").agg(F.count("*").alias("n_offices"))
 
@@ -89,10 +93,12 @@ def top_offices_by_sections(office_extract: DataFrame, section_extract: DataFram
 
 
 def offices_by_type_and_status(office_list: DataFrame) -> DataFrame:
+    """Master-list offices per (office type, status), nulls as their own groups."""
     return office_list.groupBy("sede_tipo", "estado").agg(F.count("*").alias("n_offices"))
 
 
 def offices_per_city(office_list: DataFrame) -> DataFrame:
+    """Master-list offices and active offices per (fixed country code, city)."""
     return office_list.groupBy(
         recode(F.col("pais_iso_3")).alias("country_code"), F.col("ciudad_castellano").alias("city")
     ).agg(
@@ -102,6 +108,7 @@ def offices_per_city(office_list: DataFrame) -> DataFrame:
 
 
 def active_offices_by_country(office_list: DataFrame) -> DataFrame:
+    """Master-list offices per fixed country code: active, inactive and other status."""
     status = F.col("estado")
     return office_list.groupBy(recode(F.col("pais_iso_3")).alias("country_code")).agg(
         F.count(F.when(status == "Activo", F.lit(1))).alias("n_active"),
@@ -115,6 +122,7 @@ RECONCILED_COLUMNS = ("sede_desc_castellano", "pais_iso_3", "pais_castellano", "
 
 
 def office_list_reconciliation(office_list: DataFrame, office_extract: DataFrame) -> DataFrame:
+    """Offices only in the master list, only in the extract, or differing in compared columns."""
     listed = office_list.select("sede_id", *RECONCILED_COLUMNS)
     extracted = office_extract.select("sede_id", *RECONCILED_COLUMNS)
     empty = F.array().cast("array<string>")
@@ -140,6 +148,7 @@ def office_list_reconciliation(office_list: DataFrame, office_extract: DataFrame
 
 
 def country_code_conflicts(office_extract: DataFrame) -> DataFrame:
+    """Codes with several names or regions, and names under several codes, with the variants."""
     rows = office_extract.select(
         fixed_code().alias("code"), F.col("pais_castellano").alias("name"), F.col("region_geografica").alias("region")
     )
@@ -236,6 +245,7 @@ def section_name_variants(section_extract: DataFrame) -> DataFrame:
 
 
 def sections_by_region(model: CleanModel) -> DataFrame:
+    """Per region: office rows of clean countries, their clean sections and the mean per office."""
     country_regions = model.countries.select("country_code", "region_id").distinct()
     office_rows = model.offices.join(country_regions, on="country_code", how="inner")
     counted = office_rows.join(section_counts(model.sections), on="office_id", how="left")

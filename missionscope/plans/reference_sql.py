@@ -20,11 +20,13 @@ def _read(name: str) -> str:
 
 
 def names() -> list[str]:
+    """Names of the queries that have a reference SQL file."""
     folder = resources.files("missionscope.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
 def reference_sql(name: str) -> str:
+    """The complete SQL text for one query, shared definitions included."""
     text = _read(name)
     if _MARK in text:
         text = _read("_clean_model") + "\n" + text
@@ -32,4 +34,5 @@ def reference_sql(name: str) -> str:
 
 
 def all_reference_sql() -> dict[str, str]:
+    """Reference SQL of every query that has it, by query name."""
     return {name: reference_sql(name) for name in names()}

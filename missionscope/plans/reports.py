@@ -175,30 +175,37 @@ def _model(spark: SparkSession, source_dir: str, year: int) -> tuple[CleanModel,
 
 
 def report_country_summary(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The country summary of the extracts in ``source_dir`` for ``year``."""
     return country_summary(_model(spark, source_dir, year)[0])
 
 
 def report_region_summary(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The region summary of the extracts in ``source_dir`` for ``year``."""
     return region_summary(_model(spark, source_dir, year)[0])
 
 
 def report_social_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The social directory of the office extract in ``source_dir``."""
     model, raw = _model(spark, source_dir, DEFAULT_YEAR)
     return social_directory(model, raw.office_extract)
 
 
 def report_platform_variety(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Platform variety per country name of the office extract in ``source_dir``."""
     model, raw = _model(spark, source_dir, DEFAULT_YEAR)
     return platform_variety(model, raw.office_extract)
 
 
 def chart_offices_by_region(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Bar-chart data of the extracts in ``source_dir`` for ``year``."""
     return offices_by_region(_model(spark, source_dir, year)[0])
 
 
 def chart_gdp_box_stats(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Box-plot data of the extracts in ``source_dir`` for ``year``."""
     return gdp_box_stats(_model(spark, source_dir, year)[0])
 
 
 def chart_gdp_vs_offices(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Scatter data of the extracts in ``source_dir`` for ``year``."""
     return gdp_vs_offices(_model(spark, source_dir, year)[0])

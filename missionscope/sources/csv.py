@@ -51,6 +51,7 @@ INDICATOR_HEADER = ("Country Name", "Country Code", "Indicator Name", "Indicator
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options) -> None:
+    """Write ``df`` as CSV in the exporter's dialect (options may override it)."""
     df.write.mode(mode).options(**{**CSV_OPTIONS, **options}).csv(path)
 
 

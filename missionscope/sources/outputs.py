@@ -79,6 +79,7 @@ class OutputSet:
 
 
 def commits(spark: SparkSession, root: str) -> DataFrame | None:
+    """All commit records under ``root``, or None when no run has committed."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits/*")
     except AnalysisException:
@@ -86,6 +87,7 @@ def commits(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest committed version under ``root``, or None."""
     log = commits(spark, root)
     if log is None:
         return None

@@ -15,6 +15,7 @@ from missionscope import schemas
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lives in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -101,6 +101,7 @@ def stream_social_links(
     checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Extract links from the office extract in ``source_dir`` as a stream; return the sink."""
     out, cp = _folders(spark, "stream_social_links", output_dir, checkpoint_dir)
     return stream_social_links_from(spark, table_path(source_dir, "office_extract"), out, cp, max_files_per_trigger)
 
@@ -112,6 +113,7 @@ def stream_clean_sections(
     checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Deduplicate the section extract in ``source_dir`` as a stream; return the sink."""
     out, cp = _folders(spark, "stream_clean_sections", output_dir, checkpoint_dir)
     return stream_clean_sections_from(spark, table_path(source_dir, "section_extract"), out, cp, max_files_per_trigger)
 
