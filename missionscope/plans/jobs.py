@@ -30,6 +30,13 @@ from missionscope.session import shared_dir
 from missionscope.sources.tables import RawTables
 
 CLEAN_TABLES = CLEAN_TABLE_NAMES
+CLEAN_SCHEMAS = {
+    "regions": schemas.REGIONS,
+    "countries": schemas.COUNTRIES,
+    "offices": schemas.OFFICES,
+    "sections": schemas.SECTIONS,
+    "social_links": schemas.SOCIAL_LINKS,
+}
 REPORT_TABLES = ("country_summary", "region_summary", "platform_variety", "social_directory")
 CHART_TABLES = ("offices_by_region", "gdp_box_stats", "gdp_vs_offices")
 
@@ -74,7 +81,7 @@ def _checked_raw(spark: SparkSession, source_dir: str) -> RawTables:
 
 def _written_model(spark: SparkSession, outputs: OutputSet, raw: RawTables, year: int) -> CleanModel:
     """A clean model whose tables are read back from this run's written copies."""
-    tables = {name: spark.read.parquet(outputs.path(name)) for name in CLEAN_TABLES}
+    tables = {name: spark.read.schema(CLEAN_SCHEMAS[name]).parquet(outputs.path(name)) for name in CLEAN_TABLES}
     return CleanModel.from_tables(raw, tables, year)
 
 

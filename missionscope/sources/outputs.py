@@ -21,7 +21,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,10 +62,15 @@ class OutputSet:
     def write(self, name: str, df: DataFrame, fmt: str = "parquet", **options) -> int:
         """Write one output of this run and return its row count."""
         path = self.path(name)
-        df.write.mode("errorifexists").format(fmt).options(**options).save(path)
-        n_rows = self.spark.read.format(fmt).options(**options).load(path).count()
-        self.written[name] = (int(n_rows), fmt)
-        return int(n_rows)
+        # The row count is collected while the rows are written (an observed
+        # metric merged from successful tasks only), so no second job reads
+        # the output back just to count it.
+        observed = Observation(f"rows_{name}")
+        counted = df.observe(observed, F.count(F.lit(1)).alias("n_rows"))
+        counted.write.mode("errorifexists").format(fmt).options(**options).save(path)
+        n_rows = int(observed.get["n_rows"])
+        self.written[name] = (n_rows, fmt)
+        return n_rows
 
     def commit(self) -> None:
         rows = [(self.version, name, n, fmt) for name, (n, fmt) in self.written.items()]
