@@ -34,8 +34,9 @@ def country_triples(office_extract: DataFrame) -> DataFrame:
     """Distinct (fixed code, country name, region label) of all office rows.
 
     Every region label of the extract occurs in some triple, so the region
-    dimension and the country dimension both come from this one aggregation
-    and share its scan and shuffle.
+    dimension and the country dimension are both defined from this one
+    aggregation (the optimizer may still prune the region branch to a scan
+    of the single label column, which is cheaper).
     """
     return office_extract.select(
         fixed_code().alias("country_code"),
