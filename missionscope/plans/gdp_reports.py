@@ -195,31 +195,24 @@ def country_summary_with_links(model: CleanModel) -> DataFrame:
     )
 
 
-def _row_link_counts(office_extract: DataFrame) -> DataFrame:
-    """Per office row: its fixed country code and how many clean links its cell yields."""
+def _row_link_counts(office_extract: DataFrame, *extra: str) -> DataFrame:
+    """Per office row: its fixed country code, any ``extra`` columns and its number of clean links."""
     cell = F.col("redes_sociales")
     kept = F.size(F.filter(L.terminated_pieces(cell), lambda p: L.starts_with_any(p)))
     usable = F.col("sede_id").isNotNull() & cell.isNotNull()
     return office_extract.select(
-        fixed_code().alias("country_code"), F.when(usable, kept).otherwise(F.lit(0)).alias("n_links")
+        fixed_code().alias("country_code"), *extra, F.when(usable, kept).otherwise(F.lit(0)).alias("n_links")
     )
 
 
-def links_by_income_group(model: CleanModel) -> DataFrame:
-    """Digital presence of the offices by the income group of their host country.
-
-    One scan of the office extract with per-row link counts (array functions,
-    no explode), the fixed-size metadata joined at row level, one aggregation.
-    """
-    groups = model.raw.country_meta.select("country_code", "income_group")
-    rows = _row_link_counts(model.raw.office_extract).join(groups, on="country_code", how="left")
-    per_group = rows.groupBy("income_group").agg(
+def _presence(rows: DataFrame, group: str) -> DataFrame:
+    per_group = rows.groupBy(group).agg(
         F.count("*").alias("n_offices"),
         F.count(F.when(F.col("n_links") > 0, F.lit(1))).alias("n_offices_with_links"),
         F.sum("n_links").cast("long").alias("n_links"),
     )
     return per_group.select(
-        "income_group",
+        group,
         "n_offices",
         "n_offices_with_links",
         "n_links",
@@ -227,6 +220,22 @@ def links_by_income_group(model: CleanModel) -> DataFrame:
     )
 
 
+def links_by_income_group(model: CleanModel) -> DataFrame:
+    """Digital presence of the offices by the income group of their host country.
+
+    One scan of the office extract with per-row link counts (array functions,
+    no explode), the fixed-size metadata joined at row level, one aggregation.
+    """
+    groups = model.raw.country_meta.select("country_code", "income_group")
+    rows = _row_link_counts(model.raw.office_extract).join(groups, on="country_code", how="left")
+    return _presence(rows, "income_group")
+
+
+def links_by_office_type(office_extract: DataFrame) -> DataFrame:
+    """Digital presence by office type (embassy, consulate, ...), from one scan and one aggregation."""
+    return _presence(_row_link_counts(office_extract, "sede_tipo"), "sede_tipo")
+
+
 def country_digital_presence(model: CleanModel) -> DataFrame:
     """Per clean country: GDP, office rows, their clean links and links per office, by GDP."""
     per_code = (
@@ -313,3 +322,7 @@ def links_by_income_group_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def country_digital_presence_of(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     return country_digital_presence(_model(spark, source_dir, year))
+
+
+def links_by_office_type_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return links_by_office_type(RawTables(spark, source_dir).office_extract)

@@ -62,6 +62,7 @@ QUERIES = {
     "country_summary_with_links": gdp_reports.country_summary_with_links_of,
     "links_by_income_group": gdp_reports.links_by_income_group_of,
     "country_digital_presence": gdp_reports.country_digital_presence_of,
+    "links_by_office_type": gdp_reports.links_by_office_type_of,
     "validate_raw_inputs": audits.validate_raw_inputs_of,
     "coverage_counts": audits.coverage_counts_of,
 }
