@@ -122,29 +122,46 @@ RECONCILED_COLUMNS = ("sede_desc_castellano", "pais_iso_3", "pais_castellano", "
 
 
 def office_list_reconciliation(office_list: DataFrame, office_extract: DataFrame) -> DataFrame:
-    """Offices only in the master list, only in the extract, or differing in compared columns."""
-    listed = office_list.select("sede_id", *RECONCILED_COLUMNS)
-    extracted = office_extract.select("sede_id", *RECONCILED_COLUMNS)
-    empty = F.array().cast("array<string>")
-    list_only = listed.select("sede_id").join(extracted.select("sede_id"), on="sede_id", how="left_anti").select(
-        F.col("sede_id").alias("office_id"), F.lit("list_only").alias("status"), empty.alias("changed_columns")
+    """Offices only in the master list, only in the extract, or differing in compared columns.
+
+    One full outer join on the office id and one aggregation per id give all
+    three statuses, so each table is scanned once. The master list has one
+    row per id and the extract side is reduced to distinct versions before
+    the join.
+    """
+    listed = office_list.select(*[F.col(c).alias(f"l_{c}") for c in ("sede_id", *RECONCILED_COLUMNS)]).withColumn(
+        "_listed", F.lit(True)
     )
-    extract_only = (
-        extracted.select("sede_id").distinct().join(listed.select("sede_id"), on="sede_id", how="left_anti")
-        .select(F.col("sede_id").alias("office_id"), F.lit("extract_only").alias("status"), empty.alias("changed_columns"))
+    # Distinct versions first: repeated rows of one office collapse in the
+    # map-side partial aggregation, so no office id can overload the join.
+    extracted = (
+        office_extract.select(*[F.col(c).alias(f"e_{c}") for c in ("sede_id", *RECONCILED_COLUMNS)])
+        .distinct()
+        .withColumn("_extracted", F.lit(True))
     )
-    e, lst = extracted.alias("e"), listed.alias("l")
-    both = e.join(lst, F.col("e.sede_id") == F.col("l.sede_id"), "inner")
+    joined = extracted.join(listed, F.col("e_sede_id") == F.col("l_sede_id"), "full_outer")
+    both = F.col("_listed").isNotNull() & F.col("_extracted").isNotNull()
     flags = [
-        F.max(F.when(~F.col(f"e.{c}").eqNullSafe(F.col(f"l.{c}")), F.lit(1)).otherwise(F.lit(0))).alias(c)
+        F.max(F.when(both & ~F.col(f"e_{c}").eqNullSafe(F.col(f"l_{c}")), F.lit(1)).otherwise(F.lit(0))).alias(c)
         for c in RECONCILED_COLUMNS
     ]
-    per_id = both.groupBy(F.col("e.sede_id").alias("office_id")).agg(*flags)
+    per_id = joined.groupBy(F.coalesce(F.col("e_sede_id"), F.col("l_sede_id")).alias("office_id")).agg(
+        F.max(F.col("_listed").isNotNull()).alias("_in_list"),
+        F.max(F.col("_extracted").isNotNull()).alias("_in_extract"),
+        *flags,
+    )
     changed_list = F.array_compact(F.array(*[F.when(F.col(c) == 1, F.lit(c)) for c in RECONCILED_COLUMNS]))
-    changed = per_id.select("office_id", F.lit("changed").alias("status"), changed_list.alias("changed_columns")).where(
-        F.size("changed_columns") > 0
+    empty = F.array().cast("array<string>")
+    status = (
+        F.when(~F.col("_in_extract"), F.lit("list_only"))
+        .when(~F.col("_in_list"), F.lit("extract_only"))
+        .when(F.size(changed_list) > 0, F.lit("changed"))
     )
-    return list_only.unionByName(extract_only).unionByName(changed)
+    return per_id.select(
+        "office_id",
+        status.alias("status"),
+        F.when(status == "changed", changed_list).otherwise(empty).alias("changed_columns"),
+    ).where(F.col("status").isNotNull())
 
 
 def country_code_conflicts(office_extract: DataFrame) -> DataFrame:
