@@ -36,7 +36,7 @@ def countries_without_offices(
     indicator: DataFrame, meta: DataFrame, office_extract: DataFrame, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Real countries of the indicator that host no office, richest first."""
-    hosts = office_extract.select(fixed_code().alias("country_code")).where(F.col("country_code").isNotNull())
+    hosts = office_extract.select(fixed_code().alias("country_code")).where(F.col("country_code").isNotNull()).distinct()
     return (
         _real_countries(indicator, meta)
         .join(hosts, on="country_code", how="left_anti")

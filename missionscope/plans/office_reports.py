@@ -22,7 +22,11 @@ def _office_ids(office_extract: DataFrame) -> DataFrame:
 
 def offices_without_sections(office_extract: DataFrame, section_extract: DataFrame) -> DataFrame:
     """Distinct office rows whose id has no row in the section extract."""
-    with_sections = section_extract.select(F.col("sede_id").alias("office_id")).where(F.col("office_id").isNotNull())
+    # Distinct ids first: an office holding a large share of all sections
+    # collapses to one row before the anti join.
+    with_sections = (
+        section_extract.select(F.col("sede_id").alias("office_id")).where(F.col("office_id").isNotNull()).distinct()
+    )
     return offices(office_extract).distinct().join(with_sections, on="office_id", how="left_anti")
 
 
