@@ -85,3 +85,38 @@ def test_report_csv_export_reads_back_identical(spark):
     got = {r["report"]: (r["n_rows"], r["identical"]) for r in jobs.export_reports_csv(spark, data_dir("odd")).collect()}
     assert set(got) == {"country_summary", "region_summary", "platform_variety", "social_directory"}
     assert all(identical for _, identical in got.values())
+
+
+WRITTEN_AS = {
+    "regions": model.build_regions,
+    "countries": model.build_countries,
+    "offices": model.build_offices,
+    "sections": model.build_sections,
+    "social_links": model.build_social_links,
+    "country_summary": reports.report_country_summary,
+    "region_summary": reports.report_region_summary,
+    "platform_variety": reports.report_platform_variety,
+    "social_directory": reports.report_social_directory,
+    "offices_by_region": reports.chart_offices_by_region,
+    "gdp_box_stats": reports.chart_gdp_box_stats,
+    "gdp_vs_offices": reports.chart_gdp_vs_offices,
+}
+
+
+@pytest.mark.parametrize(
+    "job, names",
+    [
+        (jobs.build_clean_model, OUTPUTS[:5]),
+        (jobs.build_report_tables, OUTPUTS[5:9]),
+        (jobs.build_chart_tables, OUTPUTS[9:]),
+    ],
+)
+def test_each_written_output_equals_its_query(spark, tmp_path, job, names):
+    src = data_dir("odd")
+    out = str(tmp_path / "out")
+    counts = {r["output"]: r["n_rows"] for r in job(spark, src, out).collect()}
+    assert list(counts) == names
+    for name in names:
+        written = jobs.read_output(spark, out, name).collect()
+        assert counts[name] == len(written)
+        assert_same_rows(written, WRITTEN_AS[name](spark, src).collect())
