@@ -61,14 +61,13 @@ def box_stats(values: DataFrame, group: Sequence[str], value: str) -> DataFrame:
 
 
 def average_ranks(df: DataFrame, value: str, rank_name: str) -> DataFrame:
-    """Add the 1-based rank of ``value`` with ties given their mean rank.
+    """Add the 1-based rank of ``value`` with ties given their mean rank; null stays null.
 
-    Uses a global ordering window, so it suits tables at country grain.
+    ``rank()`` is one more than the number of smaller values (nulls sort last,
+    so they are never smaller), so the mean rank of a tie of k rows is ``rank() + (k - 1) / 2``. The ordering window has no
+    partition key, so it suits tables at country grain.
     """
-    counts = df.groupBy(value).agg(F.count("*").alias("_ties"))
-    order = Window.orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.select(
-        value,
-        (F.coalesce(F.sum("_ties").over(order), F.lit(0)) + (F.col("_ties") + F.lit(1)) / F.lit(2.0)).alias(rank_name),
-    )
-    return df.join(ranked, on=value, how="left")
+    order = Window.orderBy(F.col(value).asc_nulls_last())
+    ties = F.count("*").over(Window.partitionBy(value))
+    mean_rank = F.rank().over(order) + (ties - F.lit(1)) / F.lit(2.0)
+    return df.withColumn(rank_name, F.when(F.col(value).isNotNull(), mean_rank))

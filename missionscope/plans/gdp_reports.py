@@ -13,7 +13,7 @@ from missionscope.functions import links as L
 from missionscope.functions.text import round_half_away, year_column
 from missionscope.operators.dimensions import guard_unique, indicator_year
 from missionscope.operators.stats import average_ranks, box_stats
-from missionscope.plans.model import DEFAULT_YEAR, CleanModel, fixed_code, materialised, with_platform
+from missionscope.plans.model import DEFAULT_YEAR, CleanModel, fixed_code, with_platform
 from missionscope.plans.reports import country_detail, gdp_vs_offices
 from missionscope.schemas import YEARS
 from missionscope.sources.tables import RawTables
@@ -128,9 +128,8 @@ def region_gdp_weighted_by_offices(model: CleanModel) -> DataFrame:
 
 def gdp_offices_correlation(model: CleanModel) -> DataFrame:
     """Pearson and Spearman correlation of GDP and office count over the scatter data."""
-    # One row per country; materialised because the rank steps use it four times.
-    points = materialised(
-        gdp_vs_offices(model).select("country_code", "country_name", "gdp", F.col("n_offices").cast("double").alias("n"))
+    points = gdp_vs_offices(model).select(
+        "country_code", "country_name", "gdp", F.col("n_offices").cast("double").alias("n")
     )
     ranked = average_ranks(average_ranks(points, "gdp", "_rank_gdp"), "n", "_rank_n")
 

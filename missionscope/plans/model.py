@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from missionscope.functions import links as L
 from missionscope.functions.text import CODE_FIXES, recode
 from missionscope.operators.dimensions import dense_ids, indicator_year
-from missionscope.session import shared_dir
 from missionscope.sources.tables import RawTables
 
 DEFAULT_YEAR = 2022
@@ -139,19 +138,6 @@ def with_platform(links_df: DataFrame, url: str = "url") -> DataFrame:
     return links_df.withColumn("platform", L.platform_of(F.col(url)))
 
 
-def materialised(dimension: DataFrame) -> DataFrame:
-    """A small dimension computed once and read from the shared checkpoint folder.
-
-    Reports use the region and country dimensions several times in one plan,
-    each use pruned differently, so Spark would recompute them (a full scan
-    and aggregation of the office extract) for every use. The dimensions have
-    one row per region or country, so checkpointing them is cheap and also
-    cuts their lineage back to the raw extract.
-    """
-    shared_dir(dimension.sparkSession)
-    return dimension.checkpoint(eager=True)
-
-
 class CleanModel:
     """The five clean tables as lazy DataFrames over one set of raw extracts.
 
@@ -183,13 +169,11 @@ class CleanModel:
 
     @cached_property
     def regions(self) -> DataFrame:
-        return materialised(regions(self.raw.office_extract, self.triples))
+        return regions(self.raw.office_extract, self.triples)
 
     @cached_property
     def countries(self) -> DataFrame:
-        return materialised(
-            countries(self.raw.office_extract, self.raw.gdp_indicator, self.regions, self.year, self.triples)
-        )
+        return countries(self.raw.office_extract, self.raw.gdp_indicator, self.regions, self.year, self.triples)
 
     @cached_property
     def offices(self) -> DataFrame:
@@ -222,8 +206,14 @@ def build_regions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_countries(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The country dimension of the extracts in ``source_dir`` for ``year``."""
-    return CleanModel(RawTables(spark, source_dir), year).countries
+    """The country dimension of the extracts in ``source_dir`` for ``year``.
+
+    Planned in one piece from the raw scans: the dimension is the whole
+    result here, so materialising it first would only add a pass.
+    """
+    raw = RawTables(spark, source_dir)
+    triples = country_triples(raw.office_extract)
+    return countries(raw.office_extract, raw.gdp_indicator, regions(raw.office_extract, triples), year, triples)
 
 
 def build_offices(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from missionscope import schemas
 from missionscope.functions.text import round_half_away
-from missionscope.operators.stats import box_stats
+from missionscope.operators.stats import average_ranks, box_stats
 from missionscope.plans import link_reports, model, office_reports, reports
 
 
@@ -109,6 +109,19 @@ def test_box_stats_whiskers_and_outliers(spark):
     assert got == [("g", 5, 2.0, 3.0, 4.0, 1.0, 4.0, [100.0])]
 
 
+def test_average_ranks_share_ties_and_keep_null(spark):
+    values = [3.0, 1.0, 3.0, 2.0, 3.0, 1.0, 5.0]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)] + [(99, None)], "id int, v double")
+    got = dict(rows(average_ranks(df, "v", "r").select("id", "r")))
+
+    def plain_rank(v):
+        smaller = sum(1 for x in values if x < v)
+        tied = sum(1 for x in values if x == v)
+        return smaller + (tied + 1) / 2
+
+    assert got == {**{i: plain_rank(v) for i, v in enumerate(values)}, 99: None}
+
+
 def test_rounding_half_away_from_zero(spark):
     df = spark.createDataFrame([(3.25, 1), (-3.25, 1), (1.005, 2), (0.285, 2)], "x double, d int")
     got = [
