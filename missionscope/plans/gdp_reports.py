@@ -45,6 +45,53 @@ def countries_without_offices(
     )
 
 
+def office_presence_by_gdp_quintile(
+    indicator: DataFrame, meta: DataFrame, office_extract: DataFrame, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """How the office network spreads over GDP-per-capita quintiles of all real countries.
+
+    Real countries with a value for ``year`` are split into five groups of
+    near-equal size by ascending GDP (ties broken by country code, so the split
+    is deterministic); quintile 1 is the poorest. Per quintile: countries, the
+    GDP range, countries hosting at least one office row of the extract, those
+    office rows, and the share of countries hosting. Office rows are counted
+    per fixed code before the join, so a country with a large share of all
+    offices collapses in the partial aggregation. The quintile window has no
+    partition key; it runs over one row per real country.
+    """
+    per_code = (
+        office_extract.select(fixed_code().alias("country_code"))
+        .where(F.col("country_code").isNotNull())
+        .groupBy("country_code")
+        .agg(F.count("*").alias("_n_offices"))
+    )
+    valued = (
+        _real_countries(guard_unique(indicator, "country_code", "indicator"), meta)
+        .select("country_code", F.col(year_column(year)).alias("gdp"))
+        .where(F.col("gdp").isNotNull())
+    )
+    quintile = F.ntile(5).over(Window.orderBy(F.col("gdp").asc(), F.col("country_code").asc()))
+    placed = valued.select("country_code", "gdp", quintile.alias("gdp_quintile")).join(
+        per_code, on="country_code", how="left"
+    )
+    per_quintile = placed.groupBy("gdp_quintile").agg(
+        F.count("*").alias("n_countries"),
+        F.min("gdp").alias("min_gdp"),
+        F.max("gdp").alias("max_gdp"),
+        F.count("_n_offices").alias("n_host_countries"),
+        F.coalesce(F.sum("_n_offices"), F.lit(0)).cast("long").alias("n_offices"),
+    )
+    return per_quintile.select(
+        F.col("gdp_quintile").cast("int").alias("gdp_quintile"),
+        "n_countries",
+        "min_gdp",
+        "max_gdp",
+        "n_host_countries",
+        "n_offices",
+        (F.col("n_host_countries") / F.col("n_countries")).alias("share_hosting"),
+    ).orderBy("gdp_quintile")
+
+
 def countries_without_gdp(office_extract: DataFrame, indicator: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Host-country codes that drop out of the GDP reports, with the cause and office rows lost."""
     rows = office_extract.select(fixed_code().alias("country_code")).where(F.col("country_code").isNotNull())
@@ -328,3 +375,8 @@ def country_digital_presence_of(spark: SparkSession, source_dir: str, year: int
 
 def links_by_office_type_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return links_by_office_type(RawTables(spark, source_dir).office_extract)
+
+
+def office_presence_by_gdp_quintile_of(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return office_presence_by_gdp_quintile(raw.gdp_indicator, raw.country_meta, raw.office_extract, year)

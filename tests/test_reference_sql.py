@@ -63,6 +63,7 @@ QUERIES = {
     "links_by_income_group": gdp_reports.links_by_income_group_of,
     "country_digital_presence": gdp_reports.country_digital_presence_of,
     "links_by_office_type": gdp_reports.links_by_office_type_of,
+    "office_presence_by_gdp_quintile": gdp_reports.office_presence_by_gdp_quintile_of,
     "validate_raw_inputs": audits.validate_raw_inputs_of,
     "coverage_counts": audits.coverage_counts_of,
 }
