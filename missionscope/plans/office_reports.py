@@ -282,6 +282,47 @@ def sections_by_region(model: CleanModel) -> DataFrame:
     )
 
 
+CONTACT_FIELDS = {"head": "titular", "email": "correo", "phone": "telefono", "hours": "horario"}
+
+
+def _given(column: str) -> F.Column:
+    """A contact value counts when it is not null and not blank after trimming spaces; never null."""
+    return F.coalesce(F.length(F.trim(F.col(column))) > 0, F.lit(False))
+
+
+def section_contact_completeness(office_extract: DataFrame, section_extract: DataFrame) -> DataFrame:
+    """Per geographic region: named sections of its offices and how many give each contact field.
+
+    A section is a distinct (office id, section name) pair with both set; it
+    gives a field when any of its rows has that field non-blank. The flags are
+    aggregated per pair before the join (a partial aggregation, so an office
+    with a large share of all rows is spread over its many pairs), then each
+    pair counts under every region its office is listed in.
+    """
+    named = section_extract.where(F.col("sede_id").isNotNull() & F.col("sede_desc_castellano").isNotNull())
+    per_pair = named.groupBy(F.col("sede_id").alias("office_id"), "sede_desc_castellano").agg(
+        *[F.max(_given(column).cast("int")).alias(f"_{field}") for field, column in CONTACT_FIELDS.items()]
+    )
+    office_regions = (
+        office_extract.where(F.col("sede_id").isNotNull() & F.col("region_geografica").isNotNull())
+        .select(F.col("sede_id").alias("office_id"), F.col("region_geografica").alias("region_name"))
+        .distinct()
+    )
+    placed = per_pair.join(office_regions, on="office_id", how="inner")
+    complete = F.least(*[F.col(f"_{field}") for field in CONTACT_FIELDS])
+    per_region = placed.groupBy("region_name").agg(
+        F.count("*").alias("n_sections"),
+        *[F.sum(f"_{field}").cast("long").alias(f"n_with_{field}") for field in CONTACT_FIELDS],
+        F.sum(complete).cast("long").alias("n_complete"),
+    )
+    return per_region.select(
+        "region_name",
+        "n_sections",
+        *[f"n_with_{field}" for field in CONTACT_FIELDS],
+        (F.col("n_complete") / F.col("n_sections")).alias("share_complete"),
+    ).orderBy("region_name")
+
+
 # Entry points over a folder of raw extracts.
 
 
@@ -355,3 +396,8 @@ def section_name_variants_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sections_by_region_of(spark: SparkSession, source_dir: str, year: int = 2022) -> DataFrame:
     return sections_by_region(CleanModel(RawTables(spark, source_dir), year))
+
+
+def section_contact_completeness_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return section_contact_completeness(raw.office_extract, raw.section_extract)

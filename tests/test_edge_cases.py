@@ -163,3 +163,40 @@ def test_orphan_sections(spark, folder):
     assert sorted(rows(office_reports.orphan_sections_of(spark, folder)), key=repr) == sorted(
         [(None, "y", "null_office"), ("ZZ", "y", "unknown_office")], key=repr
     )
+
+
+def test_section_contact_completeness(spark):
+    # Made-up offices and section contacts for the test.
+    def office(office_id, region):
+        row = dict.fromkeys(schemas.OFFICE_EXTRACT.fieldNames())
+        row.update(sede_id=office_id, region_geografica=region)
+        return tuple(row.values())
+
+    def section(office_id, name, head, email, phone, hours):
+        row = dict.fromkeys(schemas.SECTION_EXTRACT.fieldNames())
+        row.update(sede_id=office_id, sede_desc_castellano=name, titular=head, correo=email, telefono=phone, horario=hours)
+        return tuple(row.values())
+
+    offices_df = spark.createDataFrame(
+        [office("A", "NORTE"), office("A", "NORTE"), office("B", "SUR"), office("B", "NORTE"), office("C", None)],
+        schemas.OFFICE_EXTRACT,
+    )
+    sections_df = spark.createDataFrame(
+        [
+            section("A", "Consular", "Ana", "a@x", "1", "9-13"),  # complete
+            section("A", "Consular", "Ana", "a@x", "1", "9-13"),  # repeated row: still one section
+            section("A", "Prensa", "  ", None, "2", ""),  # blank head and hours do not count
+            section("A", "Prensa", None, "p@x", None, None),  # a second row adds the e-mail
+            section("B", "Comercial", "Bea", "b@x", "3", "10-14"),  # complete, office in two regions
+            section("B", None, "Bea", "b@x", "3", "10-14"),  # no name: not a section
+            section(None, "Consular", "X", "x@x", "4", "8-12"),  # no office
+            section("C", "Cultura", "Cy", "c@x", "5", "9-17"),  # office without a region
+            section("Z", "Cultura", "Zo", "z@x", "6", "9-17"),  # unknown office
+        ],
+        schemas.SECTION_EXTRACT,
+    )
+    got = rows(office_reports.section_contact_completeness(offices_df, sections_df))
+    assert got == [
+        ("NORTE", 3, 2, 3, 3, 2, 2 / 3),
+        ("SUR", 1, 1, 1, 1, 1, 1.0),
+    ]

@@ -64,6 +64,7 @@ QUERIES = {
     "country_digital_presence": gdp_reports.country_digital_presence_of,
     "links_by_office_type": gdp_reports.links_by_office_type_of,
     "office_presence_by_gdp_quintile": gdp_reports.office_presence_by_gdp_quintile_of,
+    "section_contact_completeness": office_reports.section_contact_completeness_of,
     "validate_raw_inputs": audits.validate_raw_inputs_of,
     "coverage_counts": audits.coverage_counts_of,
 }
