@@ -147,6 +147,31 @@ def shared_link_urls(office_extract: DataFrame) -> DataFrame:
     )
 
 
+def inactive_offices_with_links(office_list: DataFrame, office_extract: DataFrame) -> DataFrame:
+    """Offices the master list marks inactive that still have clean social links in the extract.
+
+    Accounts to review or retire. Links are counted per (office, url) first,
+    so an office with a large share of all links collapses in the partial
+    aggregation before the join with the (unique) master-list ids.
+    """
+    per_url = with_platform(social_links(office_extract)).groupBy("office_id", "url", "platform").agg(
+        F.count("*").alias("_n")
+    )
+    per_office = per_url.groupBy("office_id").agg(
+        F.sum("_n").cast("long").alias("n_links"),
+        F.count("*").alias("n_urls"),
+        F.count_distinct("platform").alias("n_platforms"),
+    )
+    inactive = office_list.where(F.col("estado") == "Inactivo").select(
+        F.col("sede_id").alias("office_id"), F.col("sede_desc_castellano").alias("office_name")
+    )
+    return (
+        inactive.join(per_office, on="office_id", how="inner")
+        .select("office_id", "office_name", "n_links", "n_urls", "n_platforms")
+        .orderBy(F.col("n_links").desc(), F.col("office_id").asc())
+    )
+
+
 # Entry points over a folder of raw extracts.
 
 
@@ -188,3 +213,8 @@ def offices_without_links_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def shared_link_urls_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return shared_link_urls(_extract(spark, source_dir))
+
+
+def inactive_offices_with_links_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return inactive_offices_with_links(raw.office_list, raw.office_extract)
