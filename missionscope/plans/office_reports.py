@@ -323,6 +323,27 @@ def section_contact_completeness(office_extract: DataFrame, section_extract: Dat
     ).orderBy("region_name")
 
 
+def office_status_conflicts(office_list: DataFrame, office_extract: DataFrame) -> DataFrame:
+    """Extract rows whose status disagrees with the master list, per office and extract status.
+
+    Statuses are compared null-safely, so a status missing on one side only
+    is a conflict. The extract is counted per (office, status) before the
+    join with the master list's unique ids, so an office repeated on many
+    rows collapses in the partial aggregation.
+    """
+    per_status = (
+        office_extract.where(F.col("sede_id").isNotNull())
+        .groupBy(F.col("sede_id").alias("office_id"), F.col("estado").alias("extract_status"))
+        .agg(F.count("*").alias("n_rows"))
+    )
+    listed = office_list.select(F.col("sede_id").alias("office_id"), F.col("estado").alias("list_status"))
+    return (
+        per_status.join(listed, on="office_id", how="inner")
+        .where(~F.col("extract_status").eqNullSafe(F.col("list_status")))
+        .select("office_id", "list_status", "extract_status", "n_rows")
+    )
+
+
 # Entry points over a folder of raw extracts.
 
 
@@ -401,3 +422,8 @@ def sections_by_region_of(spark: SparkSession, source_dir: str, year: int = 2022
 def section_contact_completeness_of(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     return section_contact_completeness(raw.office_extract, raw.section_extract)
+
+
+def office_status_conflicts_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return office_status_conflicts(raw.office_list, raw.office_extract)

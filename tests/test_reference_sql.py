@@ -66,6 +66,7 @@ QUERIES = {
     "office_presence_by_gdp_quintile": gdp_reports.office_presence_by_gdp_quintile_of,
     "section_contact_completeness": office_reports.section_contact_completeness_of,
     "inactive_offices_with_links": link_reports.inactive_offices_with_links_of,
+    "office_status_conflicts": office_reports.office_status_conflicts_of,
     "validate_raw_inputs": audits.validate_raw_inputs_of,
     "coverage_counts": audits.coverage_counts_of,
 }
