@@ -118,6 +118,21 @@ def gdp_series_for_office_countries(model: CleanModel) -> DataFrame:
     return _long_series(indicator.join(codes, on="country_code", how="left_semi"))
 
 
+def gdp_series_coverage(model: CleanModel) -> DataFrame:
+    """How complete each clean country's GDP history is: span, years with a value, gaps inside.
+
+    Growth and trend figures silently skip missing years; this shows where
+    they do. One aggregation per country code over the long-form series.
+    """
+    per_code = gdp_series_for_office_countries(model).groupBy("country_code").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count("*").alias("n_years")
+    )
+    gaps = (F.col("last_year") - F.col("first_year") + F.lit(1)).cast("long") - F.col("n_years")
+    return per_code.select("country_code", "first_year", "last_year", "n_years", gaps.alias("n_gaps")).orderBy(
+        "country_code"
+    )
+
+
 def gdp_growth_office_countries(model: CleanModel) -> DataFrame:
     """Value of the model's year, the year before and their growth for each clean country code."""
     year = model.year
@@ -380,3 +395,7 @@ def links_by_office_type_of(spark: SparkSession, source_dir: str) -> DataFrame:
 def office_presence_by_gdp_quintile_of(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     raw = RawTables(spark, source_dir)
     return office_presence_by_gdp_quintile(raw.gdp_indicator, raw.country_meta, raw.office_extract, year)
+
+
+def gdp_series_coverage_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gdp_series_coverage(_model(spark, source_dir, DEFAULT_YEAR))

@@ -67,6 +67,7 @@ QUERIES = {
     "section_contact_completeness": office_reports.section_contact_completeness_of,
     "inactive_offices_with_links": link_reports.inactive_offices_with_links_of,
     "office_status_conflicts": office_reports.office_status_conflicts_of,
+    "gdp_series_coverage": gdp_reports.gdp_series_coverage_of,
     "validate_raw_inputs": audits.validate_raw_inputs_of,
     "coverage_counts": audits.coverage_counts_of,
 }
