@@ -78,6 +78,19 @@ def platform_counts(office_extract: DataFrame) -> DataFrame:
     )
 
 
+def platform_counts_by_office_type(office_extract: DataFrame) -> DataFrame:
+    """Clean links and distinct offices per (office type, platform); a null type is its own group.
+
+    The type is that of the extract row carrying the link cell, so an office
+    listed under two types counts under both.
+    """
+    links = with_platform(social_links(office_extract, "sede_tipo"))
+    return links.groupBy(F.col("sede_tipo").alias("office_type"), "platform").agg(
+        F.count("*").alias("n_links"),
+        F.count_distinct("office_id").alias("n_offices"),
+    )
+
+
 def platform_counts_by_region(office_extract: DataFrame) -> DataFrame:
     """Clean links and distinct offices per (region label, platform)."""
     links = with_platform(social_links(office_extract, "region_geografica"))
@@ -218,3 +231,7 @@ def shared_link_urls_of(spark: SparkSession, source_dir: str) -> DataFrame:
 def inactive_offices_with_links_of(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     return inactive_offices_with_links(raw.office_list, raw.office_extract)
+
+
+def platform_counts_by_office_type_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return platform_counts_by_office_type(RawTables(spark, source_dir).office_extract)
