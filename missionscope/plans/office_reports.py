@@ -128,33 +128,39 @@ RECONCILED_COLUMNS = ("sede_desc_castellano", "pais_iso_3", "pais_castellano", "
 def office_list_reconciliation(office_list: DataFrame, office_extract: DataFrame) -> DataFrame:
     """Offices only in the master list, only in the extract, or differing in compared columns.
 
-    One full outer join on the office id and one aggregation per id give all
-    three statuses, so each table is scanned once. The master list has one
-    row per id and the extract side is reduced to distinct versions before
-    the join.
+    Both tables are stacked and aggregated once per office id: no join. The
+    master list has one row per id, so an id's extract rows all equal the list
+    row in a column exactly when, over those rows, the column has no null and
+    its minimum and maximum both equal the list value (or, for a null list
+    value, has no non-null value). Every aggregate combines map-side, so an
+    office repeated on many extract rows collapses before the single shuffle.
+    A null id never matches: its list and extract rows stay in separate groups.
     """
-    listed = office_list.select(*[F.col(c).alias(f"l_{c}") for c in ("sede_id", *RECONCILED_COLUMNS)]).withColumn(
-        "_listed", F.lit(True)
+    from_list = F.col("_from_list")
+    stacked = office_list.select(
+        F.col("sede_id").alias("office_id"), F.lit(True).alias("_from_list"), *RECONCILED_COLUMNS
+    ).unionByName(
+        office_extract.select(F.col("sede_id").alias("office_id"), F.lit(False).alias("_from_list"), *RECONCILED_COLUMNS)
     )
-    # Distinct versions first: repeated rows of one office collapse in the
-    # map-side partial aggregation, so no office id can overload the join.
-    extracted = (
-        office_extract.select(*[F.col(c).alias(f"e_{c}") for c in ("sede_id", *RECONCILED_COLUMNS)])
-        .distinct()
-        .withColumn("_extracted", F.lit(True))
-    )
-    joined = extracted.join(listed, F.col("e_sede_id") == F.col("l_sede_id"), "full_outer")
-    both = F.col("_listed").isNotNull() & F.col("_extracted").isNotNull()
-    flags = [
-        F.max(F.when(both & ~F.col(f"e_{c}").eqNullSafe(F.col(f"l_{c}")), F.lit(1)).otherwise(F.lit(0))).alias(c)
-        for c in RECONCILED_COLUMNS
-    ]
-    per_id = joined.groupBy(F.coalesce(F.col("e_sede_id"), F.col("l_sede_id")).alias("office_id")).agg(
-        F.max(F.col("_listed").isNotNull()).alias("_in_list"),
-        F.max(F.col("_extracted").isNotNull()).alias("_in_extract"),
-        *flags,
+    side = F.when(F.col("office_id").isNull(), from_list).alias("_null_side")
+    per_column = []
+    for c in RECONCILED_COLUMNS:
+        per_column += [
+            F.max(F.when(from_list, F.col(c))).alias(f"_list_{c}"),
+            F.min(F.when(~from_list, F.col(c))).alias(f"_min_{c}"),
+            F.max(F.when(~from_list, F.col(c))).alias(f"_max_{c}"),
+            F.max(~from_list & F.col(c).isNull()).alias(f"_nulls_{c}"),
+        ]
+    per_id = stacked.groupBy("office_id", side).agg(
+        F.max(from_list).alias("_in_list"), F.max(~from_list).alias("_in_extract"), *per_column
     )
-    changed_list = F.array_compact(F.array(*[F.when(F.col(c) == 1, F.lit(c)) for c in RECONCILED_COLUMNS]))
+
+    def differs(c: str) -> F.Column:
+        listed, low, high = F.col(f"_list_{c}"), F.col(f"_min_{c}"), F.col(f"_max_{c}")
+        same = F.when(listed.isNull(), high.isNull()).otherwise(~F.col(f"_nulls_{c}") & (low == listed) & (high == listed))
+        return ~same
+
+    changed_list = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in RECONCILED_COLUMNS]))
     empty = F.array().cast("array<string>")
     status = (
         F.when(~F.col("_in_extract"), F.lit("list_only"))

@@ -200,3 +200,52 @@ def test_section_contact_completeness(spark):
         ("NORTE", 3, 2, 3, 3, 2, 2 / 3),
         ("SUR", 1, 1, 1, 1, 1, 1.0),
     ]
+
+
+def test_office_list_reconciliation_rules(spark):
+    # Made-up master list and extract rows for the test.
+    def row(schema, office_id, name, code="AAA", country="Alfa", status="Activo", kind="Embajada"):
+        values = dict.fromkeys(schema.fieldNames())
+        values.update(
+            sede_id=office_id, sede_desc_castellano=name, pais_iso_3=code, pais_castellano=country, estado=status, sede_tipo=kind
+        )
+        return tuple(values.values())
+
+    listed = spark.createDataFrame(
+        [
+            row(schemas.OFFICE_LIST, "SAME", "Sede"),
+            row(schemas.OFFICE_LIST, "TWO", "Sede"),
+            row(schemas.OFFICE_LIST, "NULLS", None, status=None),
+            row(schemas.OFFICE_LIST, "GAIN", None),
+            row(schemas.OFFICE_LIST, "LOST", "Sede", kind="Consulado"),
+            row(schemas.OFFICE_LIST, "LISTED", "Sede"),
+            row(schemas.OFFICE_LIST, None, "Sin id"),
+        ],
+        schemas.OFFICE_LIST,
+    )
+    extracted = spark.createDataFrame(
+        [
+            row(schemas.OFFICE_EXTRACT, "SAME", "Sede"),
+            row(schemas.OFFICE_EXTRACT, "SAME", "Sede"),  # repeated and equal: not reported
+            row(schemas.OFFICE_EXTRACT, "TWO", "Sede"),
+            row(schemas.OFFICE_EXTRACT, "TWO", "Sede", code="BBB", status="Inactivo"),  # one version differs
+            row(schemas.OFFICE_EXTRACT, "NULLS", None, status=None),  # null equals null
+            row(schemas.OFFICE_EXTRACT, "GAIN", "Sede"),  # value where the list has null
+            row(schemas.OFFICE_EXTRACT, "LOST", "Sede", kind=None),  # null where the list has a value
+            row(schemas.OFFICE_EXTRACT, "EXTRA", "Sede"),
+            row(schemas.OFFICE_EXTRACT, None, "Sin id"),  # a null id matches nothing
+        ],
+        schemas.OFFICE_EXTRACT,
+    )
+    got = sorted(
+        rows(office_reports.office_list_reconciliation(listed, extracted)), key=lambda r: (r[0] is None, r[0] or "", r[1])
+    )
+    assert got == [
+        ("EXTRA", "extract_only", []),
+        ("GAIN", "changed", ["sede_desc_castellano"]),
+        ("LISTED", "list_only", []),
+        ("LOST", "changed", ["sede_tipo"]),
+        ("TWO", "changed", ["pais_iso_3", "estado"]),
+        (None, "extract_only", []),
+        (None, "list_only", []),
+    ]
