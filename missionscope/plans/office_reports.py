@@ -111,6 +111,29 @@ def offices_per_city(office_list: DataFrame) -> DataFrame:
     )
 
 
+def city_concentration_by_country(office_list: DataFrame) -> DataFrame:
+    """Per fixed country code of the master list: how concentrated its offices are in one city.
+
+    Offices are counted per (country, city) first, then summarised per
+    country: offices, distinct named cities, the largest city's offices and
+    its share of the country's offices. Offices without a city count in the
+    total but name no city. A null code is its own group.
+    """
+    per_city = offices_per_city(office_list)
+    named = F.col("city").isNotNull()
+    return per_city.groupBy("country_code").agg(
+        F.sum("n_offices").cast("long").alias("n_offices"),
+        F.count(F.when(named, F.lit(1))).alias("n_cities"),
+        F.max(F.when(named, F.col("n_offices"))).alias("max_city_offices"),
+    ).select(
+        "country_code",
+        "n_offices",
+        "n_cities",
+        "max_city_offices",
+        (F.col("max_city_offices") / F.col("n_offices")).alias("top_city_share"),
+    )
+
+
 def active_offices_by_country(office_list: DataFrame) -> DataFrame:
     """Master-list offices per fixed country code: active, inactive and other status."""
     status = F.col("estado")
@@ -433,3 +456,7 @@ def section_contact_completeness_of(spark: SparkSession, source_dir: str) -> Dat
 def office_status_conflicts_of(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     return office_status_conflicts(raw.office_list, raw.office_extract)
+
+
+def city_concentration_by_country_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return city_concentration_by_country(RawTables(spark, source_dir).office_list)
