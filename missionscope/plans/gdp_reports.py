@@ -206,6 +206,25 @@ def gdp_offices_correlation(model: CleanModel) -> DataFrame:
     )
 
 
+def gdp_by_sections_band(model: CleanModel) -> DataFrame:
+    """GDP per capita of the clean countries by how many sections their offices have on average.
+
+    The band is the whole part of the country's unrounded mean sections per
+    office (a country with no office has a null band). Per band: countries and
+    their mean, minimum and maximum GDP; this tests whether richer host
+    countries get offices with more sections. One aggregation at country grain
+    over the country detail, whose sections are counted per office first.
+    """
+    band = F.floor(F.col("avg_sections")).cast("int").alias("sections_band")
+    per_band = country_detail(model).groupBy(band).agg(
+        F.count("*").alias("n_countries"),
+        F.avg("gdp").alias("avg_gdp"),
+        F.min("gdp").alias("min_gdp"),
+        F.max("gdp").alias("max_gdp"),
+    )
+    return per_band.orderBy(F.col("sections_band").asc_nulls_last())
+
+
 def region_gdp_trend(model: CleanModel) -> DataFrame:
     """Per region and year: count, mean, minimum and maximum GDP of the clean countries."""
     countries = model.countries.select("country_code", "region_id")
@@ -399,3 +418,7 @@ def office_presence_by_gdp_quintile_of(spark: SparkSession, source_dir: str, yea
 
 def gdp_series_coverage_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return gdp_series_coverage(_model(spark, source_dir, DEFAULT_YEAR))
+
+
+def gdp_by_sections_band_of(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return gdp_by_sections_band(_model(spark, source_dir, year))

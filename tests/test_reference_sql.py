@@ -70,6 +70,7 @@ QUERIES = {
     "gdp_series_coverage": gdp_reports.gdp_series_coverage_of,
     "platform_counts_by_office_type": link_reports.platform_counts_by_office_type_of,
     "city_concentration_by_country": office_reports.city_concentration_by_country_of,
+    "gdp_by_sections_band": gdp_reports.gdp_by_sections_band_of,
     "validate_raw_inputs": audits.validate_raw_inputs_of,
     "coverage_counts": audits.coverage_counts_of,
 }

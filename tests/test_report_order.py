@@ -35,6 +35,7 @@ ORDERS = {
         [("n_links", True), ("office_id", False)],
     ),
     "gdp_series_coverage": (gdp_reports.gdp_series_coverage_of, [("country_code", False)]),
+    "gdp_by_sections_band": (gdp_reports.gdp_by_sections_band_of, [("sections_band", False)]),
 }
 
 
