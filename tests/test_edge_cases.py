@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from missionscope import schemas
 from missionscope.functions.text import round_half_away
 from missionscope.operators.stats import average_ranks, box_stats
-from missionscope.plans import link_reports, model, office_reports, reports
+from missionscope.plans import gdp_reports, link_reports, model, office_reports, reports
 
 
 @pytest.fixture(scope="module")
@@ -249,3 +249,30 @@ def test_office_list_reconciliation_rules(spark):
         (None, "extract_only", []),
         (None, "list_only", []),
     ]
+
+
+def test_office_presence_by_gdp_quintile_ties_and_exclusions(spark):
+    # Made-up indicator, metadata and office codes for the test.
+    gdp = {"AAA": 10.0, "BBB": 10.0, "CCC": 20.0, "DDD": 30.0, "GBR": 40.0, "FFF": 50.0, "HHH": None, "WLD": 99.0}
+    indicator = spark.createDataFrame(indicator_rows(gdp), schemas.GDP_INDICATOR)
+    meta = spark.createDataFrame(
+        [(code, None if code == "WLD" else "Somewhere", "High income", None, f"Country {code}") for code in gdp],
+        schemas.COUNTRY_META,
+    )
+
+    def office(code):
+        row = dict.fromkeys(schemas.OFFICE_EXTRACT.fieldNames())
+        row.update(sede_id=f"O{code}", pais_iso_3=code)
+        return tuple(row.values())
+
+    codes = ["BBB", "BBB", "GRB", "GRB", "GRB", "WLD", "ZZZ", None]
+    offices_df = spark.createDataFrame([office(c) for c in codes], schemas.OFFICE_EXTRACT)
+    got = rows(gdp_reports.office_presence_by_gdp_quintile(indicator, meta, offices_df))
+    # Six real countries with a value, ordered by GDP and then code: AAA and BBB share quintile 1.
+    assert got == [
+        (1, 2, 10.0, 10.0, 1, 2, 0.5),
+        (2, 1, 20.0, 20.0, 0, 0, 0.0),
+        (3, 1, 30.0, 30.0, 0, 0, 0.0),
+        (4, 1, 40.0, 40.0, 1, 3, 1.0),
+        (5, 1, 50.0, 50.0, 0, 0, 0.0),
+    ]
