@@ -276,3 +276,35 @@ def test_office_presence_by_gdp_quintile_ties_and_exclusions(spark):
         (4, 1, 40.0, 40.0, 1, 3, 1.0),
         (5, 1, 50.0, 50.0, 0, 0, 0.0),
     ]
+
+
+def test_city_concentration_by_country(spark):
+    # Made-up master-list rows for the test.
+    def listed(office_id, code, city):
+        row = dict.fromkeys(schemas.OFFICE_LIST.fieldNames())
+        row.update(sede_id=office_id, pais_iso_3=code, ciudad_castellano=city)
+        return tuple(row.values())
+
+    office_list = spark.createDataFrame(
+        [
+            listed("1", "AAA", "Uno"),
+            listed("2", "AAA", "Uno"),
+            listed("3", "AAA", "Dos"),
+            listed("4", "AAA", None),  # counts as an office, names no city
+            listed("5", "GRB", "Londres"),
+            listed("6", "GBR", "Edimburgo"),  # same country once the code is fixed
+            listed("7", None, "Nada"),
+            listed("8", "CCC", None),
+        ],
+        schemas.OFFICE_LIST,
+    )
+    got = sorted(rows(office_reports.city_concentration_by_country(office_list)), key=repr)
+    assert got == sorted(
+        [
+            ("AAA", 4, 2, 2, 0.5),
+            ("GBR", 2, 2, 1, 0.5),
+            (None, 1, 1, 1, 1.0),
+            ("CCC", 1, 0, None, None),
+        ],
+        key=repr,
+    )
