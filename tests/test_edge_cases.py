@@ -308,3 +308,20 @@ def test_city_concentration_by_country(spark):
         ],
         key=repr,
     )
+
+
+def test_gdp_series_coverage_counts_gaps(spark, tmp_path):
+    folder = write_fixture(spark, str(tmp_path))
+    # Made-up histories: AAA has three years with a value, BBB only 2022, GBR every year.
+    history = {"AAA": {2000: 1.0, 2002: 2.0, 2022: 100.0}, "BBB": {2022: 50.0}, "GBR": {y: 300.0 for y in schemas.YEARS}}
+    indicator = [
+        (f"Country {code}", code, "GDP per capita (current US$)", "NY.GDP.PCAP.CD", *[values.get(y) for y in schemas.YEARS])
+        for code, values in history.items()
+    ]
+    spark.createDataFrame(indicator, schemas.GDP_INDICATOR).write.mode("overwrite").parquet(f"{folder}/gdp_indicator.parquet")
+    got = rows(gdp_reports.gdp_series_coverage_of(spark, folder))
+    assert got == [
+        ("AAA", 2000, 2022, 3, 20),
+        ("BBB", 2022, 2022, 1, 0),
+        ("GBR", schemas.FIRST_YEAR, schemas.LAST_YEAR, len(schemas.YEARS), 0),
+    ]
