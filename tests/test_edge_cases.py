@@ -325,3 +325,37 @@ def test_gdp_series_coverage_counts_gaps(spark, tmp_path):
         ("BBB", 2022, 2022, 1, 0),
         ("GBR", schemas.FIRST_YEAR, schemas.LAST_YEAR, len(schemas.YEARS), 0),
     ]
+
+
+def test_office_status_conflicts(spark):
+    # Made-up statuses for the test.
+    def with_status(schema, office_id, status):
+        row = dict.fromkeys(schema.fieldNames())
+        row.update(sede_id=office_id, estado=status)
+        return tuple(row.values())
+
+    office_list = spark.createDataFrame(
+        [with_status(schemas.OFFICE_LIST, i, s) for i, s in [("A", "Activo"), ("B", "Activo"), ("C", None), ("D", None)]],
+        schemas.OFFICE_LIST,
+    )
+    extract = spark.createDataFrame(
+        [
+            with_status(schemas.OFFICE_EXTRACT, i, s)
+            for i, s in [
+                ("A", "Activo"),
+                ("A", "Activo"),  # agrees twice
+                ("B", "Inactivo"),
+                ("B", "Inactivo"),
+                ("B", None),  # missing on one side only
+                ("B", "Activo"),
+                ("C", "Activo"),  # a value where the list has none
+                ("D", None),  # null equals null
+                ("E", "Inactivo"),  # not in the master list
+            ]
+        ],
+        schemas.OFFICE_EXTRACT,
+    )
+    got = sorted(rows(office_reports.office_status_conflicts(office_list, extract)), key=repr)
+    assert got == sorted(
+        [("B", "Activo", "Inactivo", 2), ("B", "Activo", None, 1), ("C", None, "Activo", 1)], key=repr
+    )
