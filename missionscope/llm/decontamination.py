@@ -31,7 +31,6 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 WINDOW_WORDS = 10
-RAREST = 2
 SLACK = 3
 NEAR_SHARE = 0.8
 TERMS_PER_BLOCK = 500_000
@@ -149,16 +148,65 @@ def positional_index(docs: DataFrame, key: str, text: str, terms: DataFrame, per
     return index.checkpoint()
 
 
-def rarest_terms(phrases: DataFrame, counts: DataFrame, rarest: int = RAREST) -> DataFrame:
-    """``(phrase_id, id, offset, needed)``: the rarest words of each window that can occur at all."""
+def rarest_terms(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(phrase_id, id, offset, needed)``: the two rarest words of each window that can occur at all, or its only one."""
     each = phrases.select(F.xxhash64("phrase").alias("phrase_id"), F.size("terms").alias("size"), F.posexplode("terms"))
     each = each.select("phrase_id", "size", F.col("pos").alias("offset"), F.xxhash64("col").alias("id"))
     known = each.join(counts, "id").groupBy("phrase_id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "offset", "id"))).alias("t"))
     known = known.where(F.size("t") == F.col("size"))  # a word that the corpus lacks rules the window out
-    chosen = known.select("phrase_id", F.explode(F.slice("t", 1, rarest)).alias("t"), F.least(F.lit(rarest), "size").alias("needed"))
+    chosen = known.select("phrase_id", F.explode(F.slice("t", 1, 2)).alias("t"), F.least(F.lit(2), "size").alias("needed"))
     return chosen.select("phrase_id", "t.id", "t.offset", "needed")
 
 
+def _starts(postings: pa.ListArray, sought: tuple[np.ndarray, ...], slack: int) -> tuple[np.ndarray, ...]:
+    """Row, phrase and start wherever the shifted postings of a phrase's rarest words agree within ``slack``."""
+    ids, phrases, offsets, needed = sought
+    flat = postings.flatten()
+    row = np.repeat(np.arange(len(postings)), np.diff(postings.offsets.to_numpy()))
+    own = flat.field("id").to_numpy()
+    low, high = np.searchsorted(ids, own), np.searchsorted(ids, own, side="right")
+    count = high - low
+    use = np.arange(int(count.sum())) + np.repeat(low - (np.cumsum(count) - count), count)
+    start = np.repeat(flat.field("at").to_numpy(), count) - offsets[use]
+    row, phrase, offset = np.repeat(row, count), phrases[use], offsets[use]
+    order = np.lexsort((start, phrase, row))
+    row, phrase, offset, start = row[order], phrase[order], offset[order], start[order]
+    met = needed[use][order] == 1
+    # Among sorted starts, two words that agree within the slack have neighbours that do.
+    beside = (row[1:] == row[:-1]) & (phrase[1:] == phrase[:-1]) & (offset[1:] != offset[:-1])
+    beside &= start[1:] - start[:-1] <= slack
+    met[1:] |= beside
+    met[:-1] |= beside
+    return row[met], phrase[met], start[met]
+
+
+def intersect_postings(index: DataFrame, chosen: DataFrame, slack: int, per_block: int = TERMS_PER_BLOCK) -> DataFrame:
+    """``(key, phrase_id, start)`` where a window may start, from the postings of its rarest words.
+
+    All postings of a document lie together, so the lists are intersected where
+    they are stored; the windows are sent to them in blocks of bounded size.
+    """
+    blocks = max(1, -(-chosen.count() // per_block))
+    schema = f"key {index.schema['key'].dataType.simpleString()}, phrase_id long, start int"
+    found = None
+    for block in range(blocks):
+        table = chosen.where(F.pmod("phrase_id", F.lit(blocks)) == block).orderBy("id").toArrow()
+        columns = tuple(table[name].to_numpy() for name in ("id", "phrase_id", "offset", "needed"))
+        shared = index.sparkSession.sparkContext.broadcast(columns)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first in range(0, batch.num_rows, 1000):
+                    part = batch.slice(first, 1000)
+                    row, phrase, start = _starts(part.column(1), shared.value, slack)
+                    columns = [part.column(0).take(pa.array(row)), pa.array(phrase), pa.array(start.astype(np.int32))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["key", "phrase_id", "start"])
+
+        own = index.select("key", "postings").mapInArrow(run, schema)
+        found = own if found is None else found.union(own)
+    return found.distinct()
+
+
 def _covered(matches: Column) -> Column:
     """The number of distinct word positions inside the matches."""
     places = F.transform(matches, lambda m: F.sequence(m["start"], m["start"] + F.size(m["terms"]) - 1))
@@ -190,14 +238,7 @@ def find_passages(
     used = terms.join(chosen.select("id").distinct(), F.xxhash64("term") == F.col("id"), "left_semi")
     index = positional_index(docs, key, text, used)
 
-    postings = index.select("key", F.explode("postings").alias("p")).select("key", "p.id", "p.at")
-    shifted = postings.join(chosen, "id").select("key", "phrase_id", "needed", "offset", (F.col("at") - F.col("offset")).alias("start"))
-    # Starts within the slack of each other fall into one of two overlapping bins.
-    width = 2 * (slack + 1)
-    bins = F.array_distinct(F.array(F.floor(F.col("start") / width), F.floor((F.col("start") + slack + 1) / width) + F.lit(1 << 40)))
-    met = shifted.withColumn("bin", F.explode(bins)).groupBy("key", "phrase_id", "bin")
-    met = met.agg(F.collect_set("start").alias("starts"), F.count_distinct("offset").alias("n"), F.first("needed").alias("needed"))
-    met = met.where("n = needed").select("key", "phrase_id", F.explode("starts").alias("start")).distinct()
+    met = intersect_postings(index, chosen, slack)
     named = phrases.withColumn("phrase_id", F.xxhash64("phrase"))
     candidates = met.join(named, "phrase_id").groupBy("key").agg(F.collect_list(F.struct("start", "terms", "items")).alias("c"))
     candidates = candidates.checkpoint()
