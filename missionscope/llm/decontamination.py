@@ -227,8 +227,9 @@ def find_passages(
 
     ``n_hit`` counts the words inside any exact occurrence of a window and
     ``items`` holds the sorted ids (as text) of the items these belong to.
-    ``near_items`` lists items of which a window nearly occurs: at least 80 % of
-    its words within its length plus ``slack`` words on either side. ``key`` must
+    ``near_items`` lists items of which a window nearly occurs: its two rarest
+    words, moved by at most ``slack`` words against each other, and at least 80 %
+    of all its words within its length plus ``slack`` words on either side. ``key`` must
     be unique and not null; null and empty texts have no words, and items without
     an id or without words match nothing.
     """
