@@ -125,7 +125,9 @@ def build_chart_tables(
     """Write the three chart-data tables; no picture is drawn."""
     raw = _checked_raw(spark, source_dir)
     outputs = OutputSet(spark, output_dir or default_root(spark, "charts"))
-    _write_all(outputs, _chart_frames(CleanModel(raw, year)))
+    model = CleanModel(raw, year)
+    # Left lazy: no chart uses the detail's section means, so sections are never read.
+    _write_all(outputs, _chart_frames(model, reports.country_detail(model)))
     outputs.commit()
     return outputs.counts(list(CHART_TABLES))
 

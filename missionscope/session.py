@@ -40,6 +40,11 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
     )
 
 
+def configured_dir(spark: SparkSession) -> str | None:
+    """The folder that ``spark.checkpoint.dir`` names, the same in every session; None if unset."""
+    return spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
@@ -52,7 +57,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    folder = spark.conf.get(CHECKPOINT_KEY, None) or context.getConf().get(CHECKPOINT_KEY, None)
+    folder = configured_dir(spark)
     if folder:
         context.setCheckpointDir(folder)
         return context.getCheckpointDir().rstrip("/")

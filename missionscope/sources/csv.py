@@ -124,12 +124,15 @@ def read_csv_skipping_lines(
     header: bool = True,
     options: dict | None = None,
 ) -> DataFrame:
-    """Read CSV files that begin with ``skip_lines`` lines before an optional header."""
+    """Read CSV files that begin with ``skip_lines`` lines before an optional header.
+
+    A damaged value or a truncated line is an error, never a null.
+    """
     drop = skip_lines + (1 if header else 0)
     lines = numbered_lines(spark, path)
     data = lines.where(F.col("line_no").isNull() | (F.col("line_no") >= drop)).where(F.col("value") != "")
     value = F.regexp_replace(F.col("value"), "^" + BOM, "")
-    opts = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "", "mode": "PERMISSIVE", **(options or {})}
+    opts = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "", "mode": "FAILFAST", **(options or {})}
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parsed = data.select(F.from_csv(value, ddl, opts).alias("r"))
     return parsed.select("r.*")

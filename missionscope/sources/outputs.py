@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from missionscope.session import shared_dir
+from missionscope.session import configured_dir, shared_dir
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -33,6 +33,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("output", T.StringType(), False),
         T.StructField("n_rows", T.LongType(), False),
         T.StructField("format", T.StringType(), False),
+        T.StructField("committed_ns", T.LongType(), True),
     ]
 )
 
@@ -43,8 +44,12 @@ def new_version() -> str:
 
 
 def default_root(spark: SparkSession, job: str) -> str:
-    """Where a job writes when no output folder is given: under the shared folder."""
-    return f"{shared_dir(spark)}/missionscope/{job}"
+    """Where a job writes when no output folder is given.
+
+    The place depends only on the configured folder, so a job started in a new
+    session replaces what it published before.
+    """
+    return f"{(configured_dir(spark) or shared_dir(spark)).rstrip('/')}/missionscope/{job}"
 
 
 class OutputSet:
@@ -73,7 +78,8 @@ class OutputSet:
         return n_rows
 
     def commit(self) -> None:
-        rows = [(self.version, name, n, fmt) for name, (n, fmt) in self.written.items()]
+        now = time.time_ns()  # the run that commits last is the current one
+        rows = [(self.version, name, n, fmt, now) for name, (n, fmt) in self.written.items()]
         record = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
         record.write.mode("errorifexists").json(f"{self.root}/_commits/{self.version}")
 
@@ -87,7 +93,9 @@ def commits(spark: SparkSession, root: str) -> DataFrame | None:
     """All commit records under ``root``, or None when no run has committed."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits/*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -96,7 +104,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     log = commits(spark, root)
     if log is None:
         return None
-    row = log.agg(F.max("version")).first()
+    row = log.agg(F.max(F.struct("committed_ns", "version")).getField("version")).first()
     return row[0] if row else None
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from comparison import assert_same_rows, data_dir
 from pyspark.sql import types as T
 
+from missionscope import schemas
 from missionscope.sources import csv as C
 from missionscope.sources.tables import RawTables
 
@@ -40,3 +42,14 @@ def test_dialect_keeps_spaces_quotes_commas_and_line_breaks(spark, tmp_path):
     df = spark.createDataFrame(rows, "x string, y string")
     C.write_csv(df, str(tmp_path / "out"))
     assert sorted(map(tuple, C.read_csv(spark, str(tmp_path / "out"), df.schema).collect()), key=repr) == sorted(rows, key=repr)
+
+
+@pytest.mark.parametrize("damage", ["number", "truncated"])
+def test_damaged_indicator_lines_are_errors(spark, tmp_path, damage):
+    """A value or line deliberately damaged for this test must not turn into nulls."""
+    years = ",".join('"1.5"' for _ in schemas.YEARS)
+    line = f'"Testland","TST","GDP","NY",{years},'
+    damaged = line.replace('"1.5"', '"1.x5"', 1) if damage == "number" else line[: len(line) // 2]
+    (tmp_path / "in.csv").write_text("\n".join([*C.INDICATOR_PREAMBLE, "header", line, damaged]), encoding="utf-8")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        C.read_indicator_download(spark, str(tmp_path / "in.csv")).collect()

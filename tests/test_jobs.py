@@ -10,7 +10,8 @@ from missionscope import schemas
 from missionscope.operators.dimensions import DuplicateKeyError
 from missionscope.operators.verify import blank_as_null
 from missionscope.plans import jobs, model, reports
-from missionscope.sources.outputs import OutputSet, latest_version
+from missionscope.sources import outputs
+from missionscope.sources.outputs import OutputSet, default_root, latest_version
 from missionscope.sources.tables import RawTables
 
 OUTPUTS = [
@@ -120,3 +121,20 @@ def test_each_written_output_equals_its_query(spark, tmp_path, job, names):
         written = jobs.read_output(spark, out, name).collect()
         assert counts[name] == len(written)
         assert_same_rows(written, WRITTEN_AS[name](spark, src).collect())
+
+
+def test_charts_never_read_sections(spark, tmp_path):
+    """The charts are the same when the section extract has no rows."""
+    folder = data_dir("sf0.001")
+    for name in ("office_extract", "gdp_indicator"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{folder}/{name}.parquet")
+    RawTables(spark, folder).section_extract.limit(0).write.parquet(str(tmp_path / "section_extract.parquet"))
+    own = jobs.build_chart_tables(spark, str(tmp_path), output_dir=str(tmp_path / "own"))
+    all_tables = jobs.build_chart_tables(spark, folder, output_dir=str(tmp_path / "all"))
+    assert own.collect() == all_tables.collect()
+
+
+def test_default_output_folder_outlives_the_session(spark, tmp_path, monkeypatch):
+    """The place depends on the configured folder, not on the session's own part of it."""
+    monkeypatch.setattr(outputs, "configured_dir", lambda session: str(tmp_path))
+    assert default_root(spark, "charts") == f"{tmp_path}/missionscope/charts"
