@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from missionscope.llm.components import connected_components
+from missionscope.session import shared_dir
 
 MARKERS = r"^(?:[ \t]*>)+[ \t]?"
 
@@ -31,16 +31,33 @@ def passage_hash(line: Column) -> Column:
     return F.when(plain.rlike(r"[\p{L}\p{N}]"), F.xxhash64(plain))
 
 
+def first_messages(replies: DataFrame) -> DataFrame:
+    """``(_key, top)``: the message at which each chain of ``replies(_key, reply_to)`` begins.
+
+    Every round doubles the distance that a message looks up its chain; messages
+    that have reached the top take no further part.
+    """
+    open_ = replies.select("_key", F.col("reply_to").alias("top")).checkpoint()
+    settled = open_.limit(0)
+    while not open_.isEmpty():
+        higher = settled.union(open_).select(F.col("_key").alias("top"), F.col("top").alias("higher"))
+        moved = open_.join(higher, "top", "left").select("_key", "top", "higher").checkpoint()
+        settled = settled.union(moved.where("higher IS NULL").select("_key", "top"))
+        open_ = moved.where("higher IS NOT NULL").select("_key", F.col("higher").alias("top"))
+    return settled
+
+
 def link_quotations(messages: DataFrame, key: str, thread: str, order: str, text: str = "text") -> DataFrame:
     """``messages`` without quotes in ``text``, plus ``reply_to, n_quoted, conversation_id``.
 
     ``key`` (an integer, unique and not null) names a message and ``order``
     ranks the messages of a ``thread``. ``reply_to`` is the key of the message
     answered, null if none was found; ``n_quoted`` counts quoted lines; messages
-    of one ``conversation_id`` (its smallest key) are read in ``order``. Null
+    of one ``conversation_id`` (its first message's key) are read in ``order``. Null
     texts stay null and quote nothing. Existing columns with these names are
     replaced.
     """
+    shared_dir(messages.sparkSession)
     added = ("reply_to", "n_quoted", "conversation_id")
     kept = [c for c in messages.columns if c.lower() not in added]
     body = F.split(F.col(f"`{text}`"), "\r?\n", -1)
@@ -54,8 +71,7 @@ def link_quotations(messages: DataFrame, key: str, thread: str, order: str, text
     parents = quoted.join(own, (quoted["_thread"].eqNullSafe(own["_thread"])) & (quoted["hash"] == own["hash"]))
     parents = parents.where(F.col("original._order") < F.col("_order")).groupBy("_key").agg(F.max("original").alias("o"))
     parents = parents.select("_key", F.col("o._key").alias("reply_to")).checkpoint()
-    member = connected_components(parents.select(F.col("_key").alias("a"), F.col("reply_to").alias("b")))
-    linked = parents.join(member.withColumnRenamed("node", "_key"), "_key", "full")
+    linked = parents.join(first_messages(parents), "_key")
     answer = F.array_join(F.filter(body, lambda line: quote_level(line) == 0), "\n")
     clean = F.when(F.col(f"`{text}`").isNotNull(), F.trim(answer, F.lit(" \t\n")))
     joined = messages.select(*kept).join(linked, F.col(key) == F.col("_key"), "left")
@@ -63,5 +79,5 @@ def link_quotations(messages: DataFrame, key: str, thread: str, order: str, text
         *[clean.alias(text) if c == text else F.col(f"`{c}`") for c in kept],
         "reply_to",
         F.coalesce(F.size(F.filter(body, lambda line: quote_level(line) > 0)), F.lit(0)).cast("long").alias("n_quoted"),
-        F.coalesce("component", F.col(key).cast("long")).alias("conversation_id"),
+        F.coalesce("top", F.col(key).cast("long")).alias("conversation_id"),
     )
