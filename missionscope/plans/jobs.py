@@ -13,7 +13,9 @@ the clean model across the seven reports.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ from missionscope.plans import reports
 from missionscope.plans.model import CLEAN_TABLE_NAMES, DEFAULT_YEAR, CleanModel, sections
 from missionscope.session import shared_dir
 from missionscope.sources import csv as C
-from missionscope.sources.outputs import OutputSet, default_root, read_latest
-from missionscope.sources.tables import RawTables
+from missionscope.sources.outputs import OutputSet, default_root, new_version, read_latest
+from missionscope.sources.tables import RawTables, table_path
 
 CLEAN_TABLES = CLEAN_TABLE_NAMES
 CLEAN_SCHEMAS = {
@@ -79,9 +81,11 @@ def _checked_raw(spark: SparkSession, source_dir: str) -> RawTables:
     return raw
 
 
-def _written_model(spark: SparkSession, outputs: OutputSet, raw: RawTables, year: int) -> CleanModel:
+def _written_model(
+    spark: SparkSession, outputs: OutputSet, raw: RawTables, year: int, names: Sequence[str] = CLEAN_TABLES
+) -> CleanModel:
     """A clean model whose tables are read back from this run's written copies."""
-    tables = {name: spark.read.schema(CLEAN_SCHEMAS[name]).parquet(outputs.path(name)) for name in CLEAN_TABLES}
+    tables = {name: spark.read.schema(CLEAN_SCHEMAS[name]).parquet(outputs.path(name)) for name in names}
     return CleanModel.from_tables(raw, tables, year)
 
 
@@ -146,6 +150,56 @@ def run_full_refresh(
     return outputs.counts([*CLEAN_TABLES, *REPORT_TABLES, *CHART_TABLES])
 
 
+SNAPSHOT_TABLES = ("regions", "countries", "offices", "social_links")
+SNAPSHOT_OUTPUTS = (*SNAPSHOT_TABLES, "region_summary", "platform_variety", "social_directory", *CHART_TABLES)
+DATES_AT_ONCE = 4
+
+
+def backfill_snapshot_reports(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    year: int = DEFAULT_YEAR,
+    dates: Sequence[date] | None = None,
+) -> DataFrame:
+    """Rebuild every output that needs no sections for each dated export of the offices.
+
+    Each date is an output set of its own, ``<output_dir>/<date>``, that becomes
+    current when all its outputs are written. So a rerun, of all or of some
+    ``dates``, replaces those dates and leaves the others, and a stopped run is
+    simply started again. Returns one row per date and output.
+    """
+    raw = _checked_raw(spark, source_dir)
+    root = (output_dir or default_root(spark, "snapshot_reports")).rstrip("/")
+    # One copy split by date: every date then reads its own files only.
+    staged = f"{shared_dir(spark)}/snapshots-{new_version()}"
+    found = sorted(r[0] for r in raw.office_snapshots.select("extract_date").distinct().collect())
+    chosen = found if dates is None else sorted(set(dates))
+    unknown = [str(d) for d in chosen if d not in found]
+    if unknown:
+        raise ValueError(f"no export of {', '.join(unknown)}")
+    rows = raw.office_snapshots.where(F.col("extract_date").isin(*chosen)) if dates is not None else raw.office_snapshots
+    rows.write.partitionBy("extract_date").parquet(staged)
+    snapshots = spark.read.schema(schemas.OFFICE_SNAPSHOTS).parquet(staged)
+    no_sections = spark.createDataFrame([], schemas.SECTIONS)
+
+    def rebuild(day: date) -> list[tuple[date, str, int]]:
+        exported = raw.replacing(office_extract=snapshots.where(F.col("extract_date") == F.lit(day)))
+        outputs = OutputSet(spark, f"{root}/{day}")
+        clean = CleanModel(exported, year).tables()
+        _write_all(outputs, {name: clean[name] for name in SNAPSHOT_TABLES})
+        model = _written_model(spark, outputs, exported, year, SNAPSHOT_TABLES)
+        model.sections = no_sections
+        frames = {**_report_frames(model, reports.country_detail(model)), **_chart_frames(model, reports.country_detail(model))}
+        _write_all(outputs, {name: df for name, df in frames.items() if name in SNAPSHOT_OUTPUTS})
+        outputs.commit()
+        return [(day, name, outputs.written[name][0]) for name in SNAPSHOT_OUTPUTS]
+
+    with ThreadPoolExecutor(max_workers=DATES_AT_ONCE) as pool:
+        counts = [row for rows in pool.map(rebuild, chosen) for row in rows]
+    return spark.createDataFrame(counts, "extract_date date, output string, n_rows bigint")
+
+
 # CSV round trips.
 
 
@@ -189,6 +243,39 @@ def export_sections_csv(spark: SparkSession, source_dir: str, output_dir: str |
     return _csv_round_trip(spark, clean, root, "sections", schemas.SECTIONS)
 
 
+def refresh_from_csv(
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    year: int = DEFAULT_YEAR,
+    null_tokens: Sequence[str] = C.NULL_TOKENS,
+    multi_line: bool = True,
+) -> DataFrame:
+    """A folder of original CSV exports to clean tables and reports as CSV; returns the country summary.
+
+    ``csv_dir`` holds ``office_extract.csv`` and ``section_extract.csv`` in the
+    exporter's dialect and ``gdp_indicator.csv`` in its download format. A field
+    that equals one of ``null_tokens`` is null. Without line breaks inside
+    fields, pass ``multi_line=False`` so that large files are read in parallel.
+    """
+    outputs = OutputSet(spark, output_dir or default_root(spark, "csv_refresh"))
+    folder = csv_dir.rstrip("/")
+    typed = {"gdp_indicator": C.read_indicator_download_with_tokens(spark, f"{folder}/gdp_indicator.csv", null_tokens)}
+    for name in ("office_extract", "section_extract"):
+        read = C.read_csv(spark, f"{folder}/{name}.csv", schemas.RAW_TABLES[name], multi_line)
+        typed[name] = C.without_null_tokens(read, null_tokens)
+    # The exports are parsed once; all nine outputs read the Parquet copies.
+    staged = f"{shared_dir(spark)}/exports-{new_version()}"
+    for name, df in typed.items():
+        df.write.parquet(table_path(staged, name))
+    raw = _checked_raw(spark, staged)
+    model = CleanModel(raw, year)
+    detail = _country_detail(model)
+    _write_all(outputs, {**model.tables(), **_report_frames(model, detail)}, "csv", **C.CSV_OPTIONS)
+    outputs.commit()
+    return reports.country_summary(model, detail)
+
+
 # Sort keys of each report as (column, descending); text keys that the report
 # never leaves null are listed so that an empty string read back as null
 # still sorts where the empty string did.

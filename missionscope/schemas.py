@@ -31,6 +31,23 @@ OFFICE_EXTRACT = _text(
     "redes_sociales",
 )
 
+# Earlier exports of the offices; a row's links and labels are those of its date.
+OFFICE_SNAPSHOTS = T.StructType(
+    [
+        T.StructField("sede_id", T.StringType(), True),
+        T.StructField("extract_date", T.DateType(), True),
+        *_text(
+            "sede_desc_castellano",
+            "pais_iso_3",
+            "pais_castellano",
+            "region_geografica",
+            "estado",
+            "sede_tipo",
+            "redes_sociales",
+        ).fields,
+    ]
+)
+
 OFFICE_LIST = _text(
     "sede_id",
     "sede_desc_castellano",
@@ -82,9 +99,16 @@ COUNTRIES = T.StructType(
 OFFICES = _text("office_id", "office_name", "country_code")
 SECTIONS = _text("office_id", "section_name")
 SOCIAL_LINKS = _text("office_id", "url")
+CURRENT_OFFICES = T.StructType(
+    [
+        *_text("office_id", "office_name", "country_code", "status", "office_type").fields,
+        T.StructField("last_seen", T.DateType(), True),
+    ]
+)
 
 RAW_TABLES = {
     "office_extract": OFFICE_EXTRACT,
+    "office_snapshots": OFFICE_SNAPSHOTS,
     "office_list": OFFICE_LIST,
     "section_extract": SECTION_EXTRACT,
     "gdp_indicator": GDP_INDICATOR,

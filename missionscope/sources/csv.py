@@ -34,6 +34,29 @@ CSV_OPTIONS = {
     "nullValue": "",
 }
 
+# Fields that stand for a missing value in exports made by hand or by data tools.
+NULL_TOKENS = (
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
+
 BOM = "\ufeff"
 
 # The download's preamble: a title line, a blank line, a last-updated line
@@ -65,6 +88,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
+def without_null_tokens(df: DataFrame, tokens: Sequence[str]) -> DataFrame:
+    """Text read from CSV with null exactly where a field, quoted or not, equals a token."""
+    fields = []
+    for f in df.schema.fields:
+        value = F.coalesce(F.col(f.name), F.lit(""))  # an empty field was read as null
+        is_text = isinstance(f.dataType, T.StringType)
+        fields.append(F.when(~value.isin(*tokens), value).alias(f.name) if is_text else F.col(f.name))
+    return df.select(*fields)
+
+
 def _quoted(value: Column) -> Column:
     return F.when(value.isNull(), F.lit("")).otherwise(
         F.concat(F.lit('"'), F.regexp_replace(value, '"', '""'), F.lit('"'))
@@ -149,3 +182,24 @@ def read_indicator_download(spark: SparkSession, path: str, skip_lines: int = IN
     """The indicator from its download format, with the trailing empty column dropped."""
     schema = indicator_download_schema()
     return read_csv_skipping_lines(spark, path, schema, skip_lines).drop("trailing")
+
+
+def read_indicator_download_with_tokens(
+    spark: SparkSession, path: str, tokens: Sequence[str], skip_lines: int = INDICATOR_PREAMBLE_LINES
+) -> DataFrame:
+    """The indicator from its download format, where ``tokens`` stand for missing values.
+
+    A year's field that is neither a token nor a number is an error.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in indicator_download_schema().fields])
+    fields = without_null_tokens(read_csv_skipping_lines(spark, path, text, skip_lines).drop("trailing"), tokens)
+
+    def number(name: str) -> Column:
+        value = F.col(name)
+        damaged = F.raise_error(F.concat(F.lit(f"malformed number in {name}: "), value))
+        is_number = value.rlike(r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z")
+        return F.when(value.isNull() | is_number, value.try_cast("double")).otherwise(damaged)
+
+    return fields.select(
+        *[number(f.name).alias(f.name) if isinstance(f.dataType, T.DoubleType) else f.name for f in schemas.GDP_INDICATOR.fields]
+    )

@@ -42,3 +42,7 @@ class RawTables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
+
+    def replacing(self, **tables: DataFrame) -> "RawTables":
+        """The same extracts with some tables given, e.g. read from another format or date."""
+        return RawTables(self.spark, self.folder, {**self._cache, **tables})

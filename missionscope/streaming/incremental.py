@@ -1,7 +1,7 @@
 """Clean-model steps on Structured Streaming, for extracts that arrive in parts.
 
-Both jobs reuse the batch transformations unchanged (``social_links`` and
-``sections`` are plain DataFrame functions, valid on streaming frames), read
+The link and section jobs reuse the batch transformations unchanged (``social_links``
+and ``sections`` are plain DataFrame functions, valid on streaming frames), read
 the extract folder as a file stream and append to a Parquet sink. The sink's
 own commit log and the query checkpoint make each run exactly-once: a stop
 and restart from the same checkpoint neither loses nor repeats rows.
@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from missionscope import schemas
+from missionscope.plans.history import latest_states, office_states
 from missionscope.plans.model import sections, social_links
-from missionscope.sources.outputs import default_root, new_version
+from missionscope.sources.outputs import OutputSet, default_root, latest_version, new_version, read_latest
 from missionscope.sources.tables import table_path
 
 
@@ -94,6 +95,38 @@ def stream_clean_sections_from(
     return spark.read.parquet(output_dir)
 
 
+def stream_current_offices_from(
+    spark: SparkSession,
+    source_path: str,
+    register_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Bring the register of current offices up to date with every export file not yet seen; return it.
+
+    Each batch is merged with the newest register and committed as a new version.
+    Merging keeps the distinct states on an office's latest date, so late exports
+    change nothing that is newer, and a batch that runs again after a stop leaves
+    the register as it was.
+    """
+
+    def merge(batch: DataFrame, _: int) -> None:
+        session = batch.sparkSession
+        states = office_states(batch).withColumnRenamed("extract_date", "last_seen")
+        if latest_version(session, register_dir) is not None:
+            states = states.unionByName(read_latest(session, register_dir, "offices", schema=schemas.CURRENT_OFFICES))
+        outputs = OutputSet(session, register_dir)
+        outputs.write("offices", latest_states(states))
+        outputs.commit()
+
+    rows = _source(spark, source_path, schemas.OFFICE_SNAPSHOTS, max_files_per_trigger)
+    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
+    writer.start().awaitTermination()
+    if latest_version(spark, register_dir) is None:
+        return spark.createDataFrame([], schemas.CURRENT_OFFICES)
+    return read_latest(spark, register_dir, "offices", schema=schemas.CURRENT_OFFICES)
+
+
 def stream_social_links(
     spark: SparkSession,
     source_dir: str,
@@ -118,6 +151,18 @@ def stream_clean_sections(
     return stream_clean_sections_from(spark, table_path(source_dir, "section_extract"), out, cp, max_files_per_trigger)
 
 
+def stream_current_offices(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep every office's latest known state from the dated exports in ``source_dir``."""
+    out, cp = _folders(spark, "stream_current_offices", output_dir, checkpoint_dir)
+    return stream_current_offices_from(spark, table_path(source_dir, "office_snapshots"), out, cp, max_files_per_trigger)
+
+
 def start_social_links_stream(
     spark: SparkSession,
     source_path: str,

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("office_extract", "office_list", "section_extract", "gdp_indicator", "country_meta")
+RAW_TABLES = ("office_extract", "office_snapshots", "office_list", "section_extract", "gdp_indicator", "country_meta")
 
 
 def data_root() -> str:

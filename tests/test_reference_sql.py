@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from comparison import assert_same_rows, data_dir, duck_for
 
-from missionscope.plans import audits, gdp_reports, link_reports, model, office_reports, reports
+from missionscope.plans import audits, gdp_reports, history, link_reports, model, office_reports, reports
 from missionscope.plans.reference_sql import names, reference_sql
+from missionscope.streaming import incremental
 
 QUERIES = {
     "build_regions": model.build_regions,
@@ -73,6 +74,11 @@ QUERIES = {
     "gdp_by_sections_band": gdp_reports.gdp_by_sections_band_of,
     "validate_raw_inputs": audits.validate_raw_inputs_of,
     "coverage_counts": audits.coverage_counts_of,
+    "build_office_history": history.build_office_history,
+    "office_link_changes": history.office_link_changes_of,
+    "region_platform_trend": history.region_platform_trend_of,
+    "build_social_accounts": history.build_social_accounts,
+    "stream_current_offices": incremental.stream_current_offices,
 }
 
 DATASETS = ("sf0.001", "odd")
