@@ -324,9 +324,11 @@ def fit_language_model(docs: DataFrame, key: str, text: str = "text", folder: st
     counted = docs.select(text).mapInArrow(
         _count_pairs(shards, frequent), "shard long, before binary, runs binary, ids binary, counts binary"
     )
-    merged = counted.repartition(shards, "shard").sortWithinPartitions("shard")
+    # One shard to a task: hashing the numbers would give some tasks many shards and others none.
+    own = F.col("shard").cast("int")
+    merged = counted.repartitionById(shards, own).sortWithinPartitions("shard")
     stats = merged.mapInArrow(_merge_pairs(folder, shards), "shard long, ids binary, stats binary, width long")
-    words = stats.repartition(shards, "shard").sortWithinPartitions("shard")
+    words = stats.repartitionById(shards, own).sortWithinPartitions("shard")
     totals = words.mapInArrow(_merge_words(folder), ", ".join(f"{name} long" for name in TOTALS))
     found = totals.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in TOTALS]).first()
     pair = discounts(found["p1"], found["p2"], found["p3"], found["p4"])
