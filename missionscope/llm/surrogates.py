@@ -3,7 +3,8 @@
 Entities are found with patterns. Each distinct entity of the corpus gets one
 surrogate drawn from a hash of a secret key and the entity, so the same person,
 number or address reads the same everywhere (coreference), while nobody without
-the key can draw it again. A surrogate keeps what its kind fixes: punctuation,
+the key can draw it again. A number is the same however its digits are grouped,
+a mail address in any letter case; the surrogate takes each mention's form. A surrogate keeps what its kind fixes: punctuation,
 letter case, hexadecimal digits, country and card prefixes, the outcome of a
 card's check digit, and for names the script and gender. Surrogates that meet
 another one, or equal an entity that really occurs, are drawn anew until all
@@ -32,6 +33,13 @@ PHONE = (
 )
 ENTITY = "|".join([EMAIL, ADDRESS, SECRET, ACCOUNT, CARD, SOCIAL, PHONE])
 
+# Numbers differ from their other spellings in these characters only.
+SEPARATORS = r"[ .()-]"
+GROUPED = ("phone", "card", "account", "social")
+# International calling codes of one, two or else three digits.
+CALLING_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+UPPER, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
 # Forms of address that announce a name, by gender.
 MALE_TITLES = "Mr|Herrn?|Monsieur|Señor|Господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Госпожа"
@@ -91,11 +99,29 @@ def _surname(script: str, seed: Column) -> Column:
     return F.initcap(F.concat(*[_chosen(SYLLABLES[script], seed, place) for place in range(1, 5)]))
 
 
+def identity(kind: Column, value: Column) -> Column:
+    """What all spellings of one entity share."""
+    bare = F.when(kind.isin(*GROUPED), F.regexp_replace(value, SEPARATORS, ""))
+    return bare.when(kind == "email", F.translate(value, UPPER, SMALL)).otherwise(value)
+
+
+def in_form_of(kind: Column, value: Column, drawn: Column) -> Column:
+    """The surrogate of an identity with the separators and capitals of one mention."""
+
+    def one(char: Column, place: Column) -> Column:
+        own = F.substr(drawn, F.length(identity(kind, F.substr(value, F.lit(1), place + 1))), F.lit(1))
+        separator = kind.isin(*GROUPED) & char.rlike(SEPARATORS)
+        return F.when(separator, char).when(char.rlike("[A-Z]"), F.upper(own)).otherwise(own)
+
+    spelled = F.array_join(F.transform(F.split(value, ""), one), "")
+    return F.when(kind.isin("email", *GROUPED), spelled).otherwise(drawn)
+
+
 def surrogate(kind: Column, value: Column, attempt: Column, secret: str) -> Column:
-    """The surrogate of one entity on its nth attempt."""
+    """The surrogate of one entity, given by its identity, on its nth attempt."""
     seed = F.concat_ws("|", F.lit(secret), kind, value, attempt.cast("string"))
     kept = (  # what the form fixes at the beginning and, for mail, at the end
-        F.when(kind == "phone", F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0))
+        F.when(kind == "phone", F.regexp_extract(value, CALLING_CODE, 0))
         .when(kind == "card", F.substring(value, 1, 1))
         .when(kind == "account", F.substring(value, 1, 2))
         .when(kind == "secret", F.regexp_extract(value, r"^(AKIA|ghp_|sk-|xox[bp]-)", 0))
@@ -183,11 +209,13 @@ def replace_personal_data(docs: DataFrame, key: str, secret: str, text: str = "t
         F.regexp_extract_all(body, F.lit(ENTITY), F.lit(0)), lambda v: F.struct(kind_of(v).alias("kind"), v.alias("value"))
     )
     mentions = source.select(F.col(key).alias("_key"), F.explode(F.array_distinct(F.concat(found, names_of(body)))).alias("e"))
-    mentions = mentions.select("_key", "e.kind", "e.value").distinct().checkpoint()
-    chosen = distinct_surrogates(mentions.select("kind", "value").distinct(), secret)
+    mentions = mentions.select("_key", "e.kind", "e.value", identity(F.col("e.kind"), F.col("e.value")).alias("identity"))
+    mentions = mentions.distinct().checkpoint()
+    chosen = distinct_surrogates(mentions.select("kind", F.col("identity").alias("value")).distinct(), secret)
+    chosen = chosen.select(F.col("value").alias("identity"), F.col("surrogate").alias("drawn"))
     named = F.col("kind").isin("surname", "given male", "given female")
-    pair = F.struct("value", "surrogate")
-    by_row = mentions.join(chosen, "value").groupBy("_key").agg(
+    pair = F.struct("value", in_form_of(F.col("kind"), F.col("value"), F.col("drawn")).alias("surrogate"))
+    by_row = mentions.join(chosen, "identity").groupBy("_key").agg(
         F.collect_set(F.when(~named, pair)).alias("_entities"), F.collect_set(F.when(named, pair)).alias("_names")
     )
     joined = source.join(by_row, F.col(key).eqNullSafe(F.col("_key")), "left")

@@ -143,6 +143,27 @@ def test_surrogates_keep_form_identity_and_distinctness(spark):
     assert len(made) == 3000 and made.surrogate.is_unique and not set(made.surrogate) & set(made.value)
 
 
+def test_spellings_of_one_entity_share_a_surrogate(spark):
+    """Made-up numbers and addresses in several forms: the digits drawn are the same, the form stays."""
+    spellings = {
+        "phone": ["+49 30 1234 5678", "+49-30-1234-5678", "+49 (30) 1234 5678"],
+        "card": ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"],
+        "mail": ["Ana.Ruiz@site.example", "ana.ruiz@site.example", "ANA.RUIZ@SITE.EXAMPLE"],
+    }
+    texts = [f"x {value} y" for values in spellings.values() for value in values]
+    found = sorted(surrogates.replace_personal_data(documents(spark, texts), "doc_id", "key").collect(), key=lambda r: r.doc_id)
+    made = [r.text[2:-2] for r in found]
+    for number, (kind, values) in enumerate(spellings.items()):
+        own = made[3 * number : 3 * number + 3]
+        bare = {(v if kind == "mail" else re.sub("[ ()-]", "", v)).lower() for v in own}
+        assert len(bare) == 1 and not bare & {v.lower() for v in values}
+        for before, after in zip(values, own, strict=True):
+            assert re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", before)))[:12] == (
+                re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", after)))[:12]
+            )
+    assert all(m.startswith("+49") for m in made[:3])
+
+
 def test_language_model_equals_plain_computation(spark):
     texts = ["a b a b c", "a b d", "b c a b", "The cat a b", None, "d d d e e f g h", "a b c", *ODD_TEXTS]
     model = language_model.fit_language_model(documents(spark, texts), "doc_id")
