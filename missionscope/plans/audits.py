@@ -53,9 +53,11 @@ def validate_raw_inputs(office_extract: DataFrame, section_extract: DataFrame, i
         ).alias("null_country_field"),
     )
     known = oe.select("sede_id").where(F.col("sede_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
-    section_counts = se.select("sede_id").join(known, on="sede_id", how="left").agg(
-        F.count(F.when(F.col("sede_id").isNull(), 1)).alias("null_sede_id"),
-        F.count(F.when(F.col("sede_id").isNotNull() & F.col("_known").isNull(), 1)).alias("unknown_office"),
+    # Counted per office first: one office may hold a large share of all sections.
+    per_office = se.groupBy("sede_id").agg(F.count("*").alias("_n")).join(known, on="sede_id", how="left")
+    section_counts = per_office.agg(
+        F.sum(F.when(F.col("sede_id").isNull(), F.col("_n"))).alias("null_sede_id"),
+        F.sum(F.when(F.col("sede_id").isNotNull() & F.col("_known").isNull(), F.col("_n"))).alias("unknown_office"),
     )
     dup_codes = (
         indicator.groupBy("country_code").agg(F.count("*").alias("n")).where(F.col("n") > 1).agg(F.sum("n").alias("duplicate_code"))

@@ -32,14 +32,10 @@ def offices_without_sections(office_extract: DataFrame, section_extract: DataFra
 
 def orphan_sections(office_extract: DataFrame, section_extract: DataFrame) -> DataFrame:
     """Clean sections whose office id is null or unknown to the office extract, with the reason."""
-    clean = sections(section_extract)
-    null_office = clean.where(F.col("office_id").isNull()).withColumn("reason", F.lit("null_office"))
-    unknown = (
-        clean.where(F.col("office_id").isNotNull())
-        .join(_office_ids(office_extract), on="office_id", how="left_anti")
-        .withColumn("reason", F.lit("unknown_office"))
-    )
-    return null_office.unionByName(unknown)
+    # A null id matches no office, so one anti join keeps both kinds.
+    orphans = sections(section_extract).join(_office_ids(office_extract), on="office_id", how="left_anti")
+    reason = F.when(F.col("office_id").isNull(), "null_office").otherwise("unknown_office")
+    return orphans.select("office_id", "section_name", reason.alias("reason"))
 
 
 def sections_per_office(office_extract: DataFrame, section_extract: DataFrame) -> DataFrame:
