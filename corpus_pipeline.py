@@ -24,6 +24,12 @@ from missionscope.session import shared_dir
 from missionscope.sources.tables import table_path
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with numbers for column names, which clash with no operator's own, and the new name of each column."""
+    names = {c: f"_{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language found and drop texts that have none.
 
@@ -33,8 +39,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = fit_languages(docs, "doc_id")
     if not model.languages:
         return docs
-    found = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
-    return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col(c) for c in docs.columns])
+    given, names = numbered(docs)
+    found = identify_languages(given, model, names["text"]).where(F.col("lang_pred") != UNDETERMINED)
+    return found.select(*[F.col("lang_pred" if c == "lang" else name).alias(c) for c, name in names.items()])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +68,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by surrogates and bring ``n_chars`` up to date."""
-    hidden = replace_personal_data(docs, "doc_id", secret="missionscope").select(*docs.columns)
+    given, names = numbered(docs)
+    hidden = replace_personal_data(given, names["doc_id"], "missionscope", names["text"])
+    hidden = hidden.select(*[F.col(name).alias(c) for c, name in names.items()])
     return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -176,7 +176,7 @@ def _map_texts(docs: DataFrame, text: str, columns: str, tokenizer: BytePairToke
     kept = [c for c in docs.columns if c != text]
     clash = {c.lower() for c in kept} & {c.split(" ")[0].lower() for c in columns.split(", ")}
     kept = [c for c in kept if c.lower() not in clash]
-    source = docs.select(*[docs[f"`{c}`"] for c in kept], docs[f"`{text}`"].alias("_text"))
+    source = docs.select(*[docs[f"`{c}`"] for c in kept], docs[f"`{text}`"])
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[: len(kept)]] + [columns])
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 

@@ -169,7 +169,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     gives an empty text.
     """
     kept = [c for c in pages.columns if c != html and c.lower() not in ("text", "n_chars")]
-    source = pages.select(F.col(f"`{html}`").alias("_html"), *[F.col(f"`{c}`") for c in kept])
+    source = pages.select(F.col(f"`{html}`"), *[F.col(f"`{c}`") for c in kept])
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[1:]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -203,8 +203,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     predicts ``und`` for every text.
     """
     kept = [c for c in docs.columns if c.lower() not in PREDICTED]
-    source = docs.select(F.col(f"`{text}`").alias("_text"), *[F.col(f"`{c}`") for c in kept])
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[1:]]
+    source = docs.select(*[F.col(f"`{c}`") for c in kept])
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema]
+    place = kept.index(text)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +214,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         for batch in batches:
             best = np.full(batch.num_rows, len(names) - 1)
             score, unsure = np.zeros(batch.num_rows), np.ones(batch.num_rows, dtype=bool)
-            for part in slices(batch.column(0)) if own.languages else ():
+            for part in slices(batch.column(place)) if own.languages else ():
                 rows = slice(part.first, part.first + len(part))
                 belief = own.decode(own.votes(part))
                 order = np.sort(belief, axis=1)
@@ -223,7 +224,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
                 second = order[:, -2] if order.shape[1] > 1 else 0.0
                 unsure[rows] = ~letters | (second > AMBIGUOUS * order[:, -1])
             added = [pa.array(names[best], pa.string()), pa.array(score), pa.array(unsure)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *added], names=[*kept, *PREDICTED])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*kept, *PREDICTED])
 
     return source.mapInArrow(run, ", ".join(fields + [f"{name} {kind}" for name, kind in PREDICTED.items()]))
 

@@ -359,7 +359,7 @@ def score_texts(docs: DataFrame, model: KneserNeyModel, text: str = "text") -> D
     empty, which is the end alone. Columns named like an added one are replaced.
     """
     kept = [c for c in docs.columns if c != text and c.lower() not in [*SCORES, "perplexity"]]
-    source = docs.select(F.col(f"`{text}`").alias("_text"), *[F.col(f"`{c}`") for c in kept])
+    source = docs.select(F.col(f"`{text}`"), *[F.col(f"`{c}`") for c in kept])
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[1:]]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -122,7 +122,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     column named ``score`` is replaced.
     """
     kept = [c for c in docs.columns if c != text and c.lower() != "score"]
-    source = docs.select(F.col(f"`{text}`").cast("binary").alias("_text"), *[F.col(f"`{c}`") for c in kept])
+    source = docs.select(F.col(f"`{text}`").cast("binary").alias(text), *[F.col(f"`{c}`") for c in kept])
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[1:]]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -72,12 +72,16 @@ def link_quotations(messages: DataFrame, key: str, thread: str, order: str, text
     parents = parents.where(F.col("original._order") < F.col("_order")).groupBy("_key").agg(F.max("original").alias("o"))
     parents = parents.select("_key", F.col("o._key").alias("reply_to")).checkpoint()
     linked = parents.join(first_messages(parents), "_key")
+    # Qualified names keep the columns of ``messages`` apart from those found here.
+    joined = messages.select(*[F.col(f"`{c}`") for c in kept]).alias("given").join(
+        linked.alias("found"), F.col(f"given.`{key}`") == F.col("found._key"), "left"
+    )
+    body = F.split(F.col(f"given.`{text}`"), "\r?\n", -1)
     answer = F.array_join(F.filter(body, lambda line: quote_level(line) == 0), "\n")
-    clean = F.when(F.col(f"`{text}`").isNotNull(), F.trim(answer, F.lit(" \t\n")))
-    joined = messages.select(*kept).join(linked, F.col(key) == F.col("_key"), "left")
+    clean = F.when(body.isNotNull(), F.trim(answer, F.lit(" \t\n")))
     return joined.select(
-        *[clean.alias(text) if c == text else F.col(f"`{c}`") for c in kept],
-        "reply_to",
+        *[clean.alias(text) if c == text else F.col(f"given.`{c}`") for c in kept],
+        "found.reply_to",
         F.coalesce(F.size(F.filter(body, lambda line: quote_level(line) > 0)), F.lit(0)).cast("long").alias("n_quoted"),
-        F.coalesce("top", F.col(key).cast("long")).alias("conversation_id"),
+        F.coalesce("found.top", F.col(f"given.`{key}`").cast("long")).alias("conversation_id"),
     )

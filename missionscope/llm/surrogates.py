@@ -198,29 +198,35 @@ def replace_personal_data(docs: DataFrame, key: str, secret: str, text: str = "t
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``, the patterns' matches.
 
     All columns keep their names and order; one named ``n_replaced`` is
-    replaced. ``key`` may repeat or be null. Null texts stay null and count 0.
+    replaced. ``key`` may repeat or be null: entities are gathered for each key
+    and text together. Null texts stay null and count 0.
     Names are recognised after a form of address and then replaced throughout
     the row's text.
     """
     kept = [c for c in docs.columns if c.lower() != "n_replaced"]
     source = docs.select(*kept)
-    body = F.col(f"`{text}`")
+    source = source.alias("docs")
+    body = F.col(f"docs.`{text}`")
     found = F.transform(
         F.regexp_extract_all(body, F.lit(ENTITY), F.lit(0)), lambda v: F.struct(kind_of(v).alias("kind"), v.alias("value"))
     )
-    mentions = source.select(F.col(key).alias("_key"), F.explode(F.array_distinct(F.concat(found, names_of(body)))).alias("e"))
-    mentions = mentions.select("_key", "e.kind", "e.value", identity(F.col("e.kind"), F.col("e.value")).alias("identity"))
+    # Should two rows ever share a hash, each merely knows the other's entities too.
+    row = F.xxhash64(F.col(f"docs.`{key}`"), body)
+    mentions = source.select(row.alias("row"), F.explode(F.array_distinct(F.concat(found, names_of(body)))).alias("e"))
+    mentions = mentions.select("row", "e.kind", "e.value", identity(F.col("e.kind"), F.col("e.value")).alias("identity"))
     mentions = mentions.distinct().checkpoint()
     chosen = distinct_surrogates(mentions.select("kind", F.col("identity").alias("value")).distinct(), secret)
     chosen = chosen.select(F.col("value").alias("identity"), F.col("surrogate").alias("drawn"))
     named = F.col("kind").isin("surname", "given male", "given female")
     pair = F.struct("value", in_form_of(F.col("kind"), F.col("value"), F.col("drawn")).alias("surrogate"))
-    by_row = mentions.join(chosen, "identity").groupBy("_key").agg(
-        F.collect_set(F.when(~named, pair)).alias("_entities"), F.collect_set(F.when(named, pair)).alias("_names")
+    by_row = mentions.join(chosen, "identity").groupBy("row").agg(
+        F.collect_set(F.when(~named, pair)).alias("entities"), F.collect_set(F.when(named, pair)).alias("names")
     )
-    joined = source.join(by_row, F.col(key).eqNullSafe(F.col("_key")), "left")
+    # Qualified names keep the columns of ``docs`` apart from those found here.
+    joined = source.join(by_row.alias("found"), row == F.col("found.row"), "left")
+    entities = F.col("found.entities")
     values = F.regexp_extract_all(body, F.lit(ENTITY), F.lit(0))
-    lookup = F.map_from_entries("_entities")
+    lookup = F.map_from_entries(entities)
     replaced = F.zip_with(
         F.split(body, ENTITY, -1), values, lambda between, value: F.concat(between, F.coalesce(F.element_at(lookup, value), F.lit("")))
     )
@@ -228,11 +234,11 @@ def replace_personal_data(docs: DataFrame, key: str, secret: str, text: str = "t
         return F.concat(F.lit(r"(?<!\p{L})"), name, F.lit(r"(?!\p{L})"))
 
     renamed = F.aggregate(
-        "_names", F.array_join(replaced, ""), lambda t, n: F.regexp_replace(t, whole_word(n["value"]), n["surrogate"])
+        F.col("found.names"), F.array_join(replaced, ""), lambda t, n: F.regexp_replace(t, whole_word(n["value"]), n["surrogate"])
     )
-    new = F.when(F.col("_entities").isNull(), body).otherwise(renamed)
-    count = F.when(F.col("_entities").isNull() | body.isNull(), 0).otherwise(F.size(values) + F.size(names_of(body)))
-    columns = [new.alias(text) if c == text else F.col(f"`{c}`") for c in kept]
+    new = F.when(entities.isNull(), body).otherwise(renamed)
+    count = F.when(entities.isNull() | body.isNull(), 0).otherwise(F.size(values) + F.size(names_of(body)))
+    columns = [new.alias(text) if c == text else F.col(f"docs.`{c}`") for c in kept]
     return joined.select(*columns, count.cast("long").alias("n_replaced"))
 
 
