@@ -79,18 +79,19 @@ def validate_raw_inputs(office_extract: DataFrame, section_extract: DataFrame, i
 def coverage_counts(model: CleanModel) -> DataFrame:
     """Nine headline counts from raw rows to clean tables and link labels, all present."""
     raw = model.raw
-    in_countries = model.countries.select("country_code").distinct().withColumn("_in_countries", F.lit(True))
-    with_sections = (
-        model.sections.select("office_id").where(F.col("office_id").isNotNull()).distinct().withColumn("_has_sections", F.lit(True))
-    )
-    office_totals = (
-        model.offices.join(in_countries, on="country_code", how="left")
-        .join(with_sections, on="office_id", how="left")
-        .agg(
-            F.count("*").alias("offices"),
-            F.count("_in_countries").alias("offices_in_countries"),
-            F.count(F.when(F.col("_has_sections").isNull(), 1)).alias("offices_without_sections"),
-        )
+    in_countries = model.labelled_countries.select("country_code").distinct().withColumn("_in_countries", F.lit(True))
+    # Sections are read once: counted per office and name, then per office.
+    pairs = raw.section_extract.groupBy(F.col("sede_id").alias("office_id"), "sede_desc_castellano").agg(F.count("*").alias("_raw"))
+    sections = pairs.groupBy("office_id").agg(F.sum("_raw").alias("_raw"), F.count("*").alias("_clean"))
+    offices = model.offices.join(in_countries, on="country_code", how="left").groupBy("office_id")
+    offices = offices.agg(F.count("*").alias("_offices"), F.count("_in_countries").alias("_inside"))
+    # Null ids match nothing, so both sides keep a row of their own for them.
+    totals = offices.join(sections, on="office_id", how="full").agg(
+        F.sum("_offices").alias("offices"),
+        F.sum("_inside").alias("offices_in_countries"),
+        F.sum(F.when(F.col("_clean").isNull(), F.col("_offices"))).alias("offices_without_sections"),
+        F.sum("_raw").alias("raw_sections"),
+        F.sum("_clean").alias("clean_sections"),
     )
     candidates = link_candidates(raw.office_extract)
     kept = L.starts_with_any(F.col("url"))
@@ -104,10 +105,8 @@ def coverage_counts(model: CleanModel) -> DataFrame:
         return {m: {"measure": m} for m in measures}
 
     parts = [
-        _as_rows(office_totals, tags("offices", "offices_in_countries", "offices_without_sections"), "value"),
-        _as_rows(model.countries.agg(F.count("*").alias("countries")), tags("countries"), "value"),
-        _as_rows(raw.section_extract.agg(F.count("*").alias("raw_sections")), tags("raw_sections"), "value"),
-        _as_rows(model.sections.agg(F.count("*").alias("clean_sections")), tags("clean_sections"), "value"),
+        _as_rows(totals, tags("offices", "offices_in_countries", "offices_without_sections", "raw_sections", "clean_sections"), "value"),
+        _as_rows(model.labelled_countries.agg(F.count("*").alias("countries")), tags("countries"), "value"),
         _as_rows(link_totals, tags("link_pieces_before_filter", "clean_links", "links_empty_label"), "value"),
     ]
     return reduce(DataFrame.unionByName, parts)

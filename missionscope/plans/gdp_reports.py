@@ -152,15 +152,15 @@ def gdp_growth_office_countries(model: CleanModel) -> DataFrame:
 
 def country_gdp_rank_in_region(model: CleanModel) -> DataFrame:
     """Rank by GDP within each region; the window runs per region at country grain."""
-    region = Window.partitionBy("region_id")
-    ranked = model.countries.select(
-        "*",
+    region = Window.partitionBy("region_name")
+    return model.labelled_countries.select(
+        "region_name",
+        "country_code",
+        "country_name",
+        "gdp",
         F.rank().over(region.orderBy(F.col("gdp").desc())).cast("int").alias("rank_in_region"),
         F.count("*").over(region).alias("n_in_region"),
     )
-    return ranked.join(model.regions, on="region_id", how="inner").select(
-        "region_name", "country_code", "country_name", "gdp", "rank_in_region", "n_in_region"
-    )
 
 
 def offices_by_income_group(model: CleanModel) -> DataFrame:
@@ -177,13 +177,13 @@ def offices_by_income_group(model: CleanModel) -> DataFrame:
 def region_gdp_weighted_by_offices(model: CleanModel) -> DataFrame:
     """Per region: offices, mean GDP over countries and mean GDP over offices."""
     detail = country_detail(model)
-    per_region = detail.groupBy("region_id").agg(
+    per_region = detail.groupBy("region_name").agg(
         F.sum("n_offices").cast("long").alias("n_offices"),
         F.avg("gdp").alias("avg_gdp_by_country"),
         F.sum(F.col("gdp") * F.col("n_offices")).alias("_weighted"),
     )
     by_office = F.when(F.col("n_offices") == 0, F.lit(None)).otherwise(F.col("_weighted") / F.col("n_offices"))
-    return per_region.join(model.regions, on="region_id", how="inner").select(
+    return per_region.select(
         "region_name", "n_offices", "avg_gdp_by_country", by_office.cast("double").alias("avg_gdp_by_office")
     )
 
@@ -227,19 +227,16 @@ def gdp_by_sections_band(model: CleanModel) -> DataFrame:
 
 def region_gdp_trend(model: CleanModel) -> DataFrame:
     """Per region and year: count, mean, minimum and maximum GDP of the clean countries."""
-    countries = model.countries.select("country_code", "region_id")
+    countries = model.labelled_countries.select("country_code", "region_name")
     indicator = guard_unique(model.raw.gdp_indicator, "country_code", "indicator")
     series = _long_series(indicator.join(countries.select("country_code").distinct(), on="country_code", how="left_semi"))
     rows = countries.join(series, on="country_code", how="inner")
-    per_region_year = rows.groupBy("region_id", "year").agg(
+    return rows.groupBy("region_name", "year").agg(
         F.count("gdp").alias("n_countries"),
         F.avg("gdp").alias("avg_gdp"),
         F.min("gdp").alias("min_gdp"),
         F.max("gdp").alias("max_gdp"),
     )
-    return per_region_year.join(model.regions, on="region_id", how="inner").select(
-        "region_name", "year", "n_countries", "avg_gdp", "min_gdp", "max_gdp"
-    )
 
 
 def gdp_box_stats_by_income_group(model: CleanModel) -> DataFrame:

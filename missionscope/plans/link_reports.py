@@ -115,7 +115,7 @@ def platform_share_by_country(office_extract: DataFrame) -> DataFrame:
 
 
 def links_per_office(office_extract: DataFrame) -> DataFrame:
-    """Link statistics of every office id in one aggregation; offices without links get zeros."""
+    """Link statistics of every office id, counted per URL first; offices without links get zeros."""
     pieces = office_extract.select(
         "sede_id",
         F.explode_outer(
@@ -126,9 +126,10 @@ def links_per_office(office_extract: DataFrame) -> DataFrame:
         ).alias("url"),
     )
     platform = F.when(F.col("url").isNotNull(), L.platform_of(F.col("url")))
-    return pieces.groupBy(F.col("sede_id").alias("office_id")).agg(
-        F.count("url").alias("n_links"),
-        F.count_distinct("url").alias("n_distinct_urls"),
+    per_url = pieces.groupBy(F.col("sede_id").alias("office_id"), "url").agg(F.count("url").alias("_n"))
+    return per_url.groupBy("office_id").agg(
+        F.sum("_n").alias("n_links"),
+        F.count("url").alias("n_distinct_urls"),
         F.count_distinct(platform).alias("n_platforms"),
     )
 

@@ -51,24 +51,19 @@ def regions(office_extract: DataFrame, triples: DataFrame | None = None) -> Data
     return dense_ids(triples, "region_name", "region_id").select("region_id", "region_name")
 
 
-def countries(
-    office_extract: DataFrame,
-    indicator: DataFrame,
-    regions_df: DataFrame,
-    year: int = DEFAULT_YEAR,
-    triples: DataFrame | None = None,
-) -> DataFrame:
-    """Country dimension with the GDP of ``year``.
-
-    Distinct (code, name, region) triples of the extract, deduplicated before
-    the lookup so the join runs at country grain, then incomplete rows are
-    dropped and the region label is replaced by its id.
+def labelled_countries(triples: DataFrame, indicator: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Complete countries with the GDP of ``year`` and the label of their region.
+
+    The triples are distinct before the lookup, so the join runs at country grain.
     """
-    gdp = indicator_year(indicator, year)
-    triples = country_triples(office_extract) if triples is None else triples
-    complete = triples.join(gdp, on="country_code", how="inner").where(
+    found = triples.join(indicator_year(indicator, year), on="country_code", how="inner").where(
         F.col("country_name").isNotNull() & F.col("region_name").isNotNull() & F.col("gdp").isNotNull()
     )
+    return found.select("country_code", "country_name", "region_name", "gdp")
+
+
+def countries(complete: DataFrame, regions_df: DataFrame) -> DataFrame:
+    """Country dimension: labelled countries with the region label replaced by its id."""
     # Every label has an id, since both come from the same column; a miss
     # would mean the dimension is out of step with the extract, so it fails.
     encoded = complete.join(regions_df, on="region_name", how="left")
@@ -161,6 +156,9 @@ class CleanModel:
             if name not in CLEAN_TABLE_NAMES:
                 raise ValueError(f"not a clean table: {name}")
             model.__dict__[name] = df
+        if "countries" in tables and "regions" in tables:
+            labelled = tables["countries"].join(tables["regions"], on="region_id", how="inner")
+            model.__dict__["labelled_countries"] = labelled.select("country_code", "country_name", "region_name", "gdp")
         return model
 
     @cached_property
@@ -171,9 +169,14 @@ class CleanModel:
     def regions(self) -> DataFrame:
         return regions(self.raw.office_extract, self.triples)
 
+    @cached_property
+    def labelled_countries(self) -> DataFrame:
+        """The countries with their region's label, for reports that show it and need no id."""
+        return labelled_countries(self.triples, self.raw.gdp_indicator, self.year)
+
     @cached_property
     def countries(self) -> DataFrame:
-        return countries(self.raw.office_extract, self.raw.gdp_indicator, self.regions, self.year, self.triples)
+        return countries(self.labelled_countries, self.regions)
 
     @cached_property
     def offices(self) -> DataFrame:
@@ -213,7 +216,7 @@ def build_countries(spark: SparkSession, source_dir: str, year: int = DEFAULT_YE
     """
     raw = RawTables(spark, source_dir)
     triples = country_triples(raw.office_extract)
-    return countries(raw.office_extract, raw.gdp_indicator, regions(raw.office_extract, triples), year, triples)
+    return countries(labelled_countries(triples, raw.gdp_indicator, year), regions(raw.office_extract, triples))
 
 
 def build_offices(spark: SparkSession, source_dir: str) -> DataFrame:

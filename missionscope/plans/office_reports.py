@@ -64,15 +64,14 @@ def sections_per_office_histogram(office_extract: DataFrame, section_extract: Da
 def section_name_frequency(office_extract: DataFrame, section_extract: DataFrame) -> DataFrame:
     """Share of known offices having each exact section name.
 
-    The denominator is one number (distinct office ids), computed by a
-    single aggregate action and used as a literal.
+    The denominator is one number (distinct office ids), a scalar subquery of
+    the same plan.
     """
     known = _office_ids(office_extract)
-    total = known.count()
+    total = known.agg(F.count("*")).scalar()
     named = sections(section_extract).where(F.col("section_name").isNotNull()).join(known, on="office_id", how="left_semi")
     per_name = named.groupBy("section_name").agg(F.count("*").alias("n_offices"))
-    share = F.col("n_offices") / F.lit(float(total)) if total else F.lit(None).cast("double")
-    return per_name.select("section_name", "n_offices", share.alias("share_of_offices"))
+    return per_name.select("section_name", "n_offices", (F.col("n_offices") / total).alias("share_of_offices"))
 
 
 def top_offices_by_sections(office_extract: DataFrame, section_extract: DataFrame, k: int = 20) -> DataFrame:
@@ -292,14 +291,14 @@ def section_name_variants(section_extract: DataFrame) -> DataFrame:
 
 def sections_by_region(model: CleanModel) -> DataFrame:
     """Per region: office rows of clean countries, their clean sections and the mean per office."""
-    country_regions = model.countries.select("country_code", "region_id").distinct()
+    country_regions = model.labelled_countries.select("country_code", "region_name").distinct()
     office_rows = model.offices.join(country_regions, on="country_code", how="inner")
     counted = office_rows.join(section_counts(model.sections), on="office_id", how="left")
-    per_region = counted.groupBy("region_id").agg(
+    per_region = counted.groupBy("region_name").agg(
         F.count("*").alias("n_offices"),
         F.coalesce(F.sum("n_sections"), F.lit(0)).cast("long").alias("n_sections"),
     )
-    return per_region.join(model.regions, on="region_id", how="inner").select(
+    return per_region.select(
         "region_name",
         "n_offices",
         "n_sections",

@@ -34,9 +34,9 @@ def office_counts(offices_df: DataFrame) -> DataFrame:
 
 
 def country_detail(model: CleanModel) -> DataFrame:
-    """Country summary with the region id kept for the regional reports.
+    """Country summary with the region label kept for the regional reports.
 
-    Columns: country_code, country_name, region_id, gdp, n_offices,
+    Columns: country_code, country_name, region_name, gdp, n_offices,
     avg_sections (unrounded mean; offices without sections count 0).
     """
     per_office = model.offices.where(F.col("country_code").isNotNull()).join(
@@ -46,10 +46,10 @@ def country_detail(model: CleanModel) -> DataFrame:
         F.count("*").alias("n_offices"),
         F.avg(F.coalesce(F.col("n_sections"), F.lit(0))).alias("avg_sections"),
     )
-    return model.countries.join(per_country, on="country_code", how="left").select(
+    return model.labelled_countries.join(per_country, on="country_code", how="left").select(
         "country_code",
         "country_name",
-        "region_id",
+        "region_name",
         "gdp",
         F.coalesce(F.col("n_offices"), F.lit(0)).cast("long").alias("n_offices"),
         "avg_sections",
@@ -71,23 +71,21 @@ def country_summary(model: CleanModel, detail: DataFrame | None = None) -> DataF
 def region_summary(model: CleanModel, detail: DataFrame | None = None) -> DataFrame:
     """Per region: countries with offices and GDP, and their unweighted mean GDP (2 places).
 
-    Written in Spark SQL over the DataFrames passed as named arguments; it
+    Written in Spark SQL over the DataFrame passed as a named argument; it
     compiles to the same plan as the DataFrame form.
     """
     detail = country_detail(model) if detail is None else detail
     spark = detail.sparkSession
     return spark.sql(
         """
-        SELECT r.region_name,
+        SELECT region_name,
                CAST(count(*) AS BIGINT) AS n_countries,
-               round(avg(d.gdp) * 100D, 0) / 100D AS avg_gdp
-        FROM {detail} AS d
-        JOIN {regions} AS r ON r.region_id = d.region_id
-        GROUP BY r.region_name
-        ORDER BY avg_gdp DESC NULLS LAST, r.region_name ASC NULLS LAST
+               round(avg(gdp) * 100D, 0) / 100D AS avg_gdp
+        FROM {detail}
+        GROUP BY region_name
+        ORDER BY avg_gdp DESC NULLS LAST, region_name ASC NULLS LAST
         """,
         detail=detail,
-        regions=model.regions,
     )
 
 
@@ -131,24 +129,20 @@ def offices_by_region(model: CleanModel, detail: DataFrame | None = None) -> Dat
     spark = detail.sparkSession
     return spark.sql(
         """
-        SELECT r.region_name, CAST(sum(d.n_offices) AS BIGINT) AS n_offices
-        FROM {detail} AS d
-        JOIN {regions} AS r ON r.region_id = d.region_id
-        GROUP BY r.region_name
-        ORDER BY n_offices DESC, r.region_name ASC NULLS LAST
+        SELECT region_name, CAST(sum(n_offices) AS BIGINT) AS n_offices
+        FROM {detail}
+        GROUP BY region_name
+        ORDER BY n_offices DESC, region_name ASC NULLS LAST
         """,
         detail=detail,
-        regions=model.regions,
     )
 
 
 def gdp_box_stats(model: CleanModel) -> DataFrame:
     """Box-plot data: GDP distribution of the clean countries per region, by median."""
-    stats = box_stats(model.countries, ["region_id"], "gdp")
-    return (
-        stats.join(model.regions, on="region_id", how="inner")
-        .select("region_name", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
-        .orderBy(F.col("median").asc(), F.col("region_name").asc_nulls_last())
+    stats = box_stats(model.labelled_countries, ["region_name"], "gdp")
+    return stats.select("region_name", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers").orderBy(
+        F.col("median").asc(), F.col("region_name").asc_nulls_last()
     )
 
 
