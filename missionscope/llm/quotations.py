@@ -2,17 +2,19 @@
 
 Lines that begin with ``>`` quote an earlier message, ``> >`` one that was quoted
 there. Quoted lines are stripped of their markers, normalised and hashed, and
-joined to the first message of the thread that wrote the line itself. The most
-recent message quoted at the first level is the one a message replies to.
+traced to the earlier messages of the thread that wrote the line themselves. The
+most recent message quoted at the first level is the one a message replies to; if
+none is found there, as when that message had no text, the next level decides.
 Messages linked by replies form a conversation, and the quotes are removed.
 
-A line repeated in many messages keeps one original per thread, so common lines
-never multiply rows.
+A line repeated in many messages, such as a signature, is traced to its first and
+its latest writer before the quote, so common lines never multiply rows. A writer
+counts only if no other one wrote the same quoted lines and more.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from missionscope.session import shared_dir
@@ -31,6 +33,34 @@ def passage_hash(line: Column) -> Column:
     return F.when(plain.rlike(r"[\p{L}\p{N}]"), F.xxhash64(plain))
 
 
+def answered_messages(lines: DataFrame) -> DataFrame:
+    """``(_key, reply_to)``: the message that each one answers, from ``lines(_key, _thread, _order, level, hash)``."""
+    # Of lines at the same place in the order, quotes come first and so never find each other's messages.
+    place = Window.partitionBy("_thread", "hash").orderBy("_order", F.col("level") == 0, "_key")
+    place = place.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    writer = F.when(F.col("level") == 0, F.struct("_order", "_key"))
+    writers = F.array(F.first(writer, ignorenulls=True).over(place), F.last(writer, ignorenulls=True).over(place))
+    quoted = lines.select("_key", "level", "hash", writers.alias("writers")).where("level > 0 AND writers[0] IS NOT NULL")
+    levels = quoted.groupBy("_key", "level").agg(
+        F.collect_set("hash").alias("hashes"), F.array_distinct(F.flatten(F.collect_set("writers"))).alias("writers")
+    )
+    nearest = levels.groupBy("_key").agg(F.min_by(F.struct("hashes", "writers"), "level").alias("quote"))
+    pairs = nearest.select("_key", "quote.hashes", F.explode("quote.writers").alias("writer"))
+    own = lines.where("level = 0").groupBy(F.col("_key").alias("_writer")).agg(F.collect_set("hash").alias("written"))
+    found = pairs.join(own, F.col("writer._key") == F.col("_writer"))
+    found = found.select("_key", F.struct("writer", F.array_intersect("hashes", "written").alias("lines")).alias("source"))
+    found = found.groupBy("_key").agg(F.collect_list("source").alias("sources"))
+
+    def exceeded(one: Column) -> Column:
+        def exceeds(other: Column) -> Column:
+            return (F.size(other["lines"]) > F.size(one["lines"])) & (F.size(F.array_except(one["lines"], other["lines"])) == 0)
+
+        return F.exists("sources", exceeds)
+
+    whole = F.filter("sources", lambda source: ~exceeded(source))
+    return found.select("_key", F.array_max(F.transform(whole, lambda source: source["writer"]))["_key"].alias("reply_to"))
+
+
 def first_messages(replies: DataFrame) -> DataFrame:
     """``(_key, top)``: the message at which each chain of ``replies(_key, reply_to)`` begins.
 
@@ -66,11 +96,7 @@ def link_quotations(messages: DataFrame, key: str, thread: str, order: str, text
     )
     lines = lines.select("_key", "_thread", "_order", quote_level(F.col("line")).alias("level"), passage_hash(F.col("line")).alias("hash"))
     lines = lines.where(F.col("hash").isNotNull())
-    own = lines.where("level = 0").groupBy("_thread", "hash").agg(F.min(F.struct("_order", "_key")).alias("original"))
-    quoted = lines.where("level = 1").select("_key", "_thread", "_order", "hash").distinct()
-    parents = quoted.join(own, (quoted["_thread"].eqNullSafe(own["_thread"])) & (quoted["hash"] == own["hash"]))
-    parents = parents.where(F.col("original._order") < F.col("_order")).groupBy("_key").agg(F.max("original").alias("o"))
-    parents = parents.select("_key", F.col("o._key").alias("reply_to")).checkpoint()
+    parents = answered_messages(lines).checkpoint()
     linked = parents.join(first_messages(parents), "_key")
     # Qualified names keep the columns of ``messages`` apart from those found here.
     joined = messages.select(*[F.col(f"`{c}`") for c in kept]).alias("given").join(

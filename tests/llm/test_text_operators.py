@@ -253,3 +253,28 @@ def test_conversations_from_quotations(spark):
         5: (None, None, 0, 5),
         6: ("Unrelated thread", None, 1, 6),
     }
+
+
+def test_replies_to_repeated_lines_and_empty_messages(spark):
+    # The messages are made up.
+    rows = [
+        (1, "deeper", 1, "Shall we meet?"),
+        (2, "deeper", 2, None),
+        (3, "deeper", 3, "> > Shall we meet?\nStill open."),
+        (11, "repeated", 1, "Is it ready?\nYes."),
+        (12, "repeated", 2, "Is it tested?"),
+        (13, "repeated", 3, "> Is it tested?\nYes."),
+        (14, "repeated", 4, "> Yes.\nGood."),
+        (15, "repeated", 5, "Yes."),
+        (21, "signature", 1, "The plan is done.\nAnn"),
+        (22, "signature", 2, "The room is booked.\nAnn"),
+        (23, "signature", 3, "> The plan is done.\n> Ann\nThank you."),
+        (24, "signature", 4, "> The plan is done.\n> The room is booked.\nBoth are good."),
+        (31, None, 1, "One"),
+        (32, None, 1, "> One\nSame place in the order"),
+        (33, None, 2, "> One\nLater"),
+    ]
+    messages = spark.createDataFrame(rows, "id long, thread string, n int, text string")
+    found = {r.id: (r.reply_to, r.conversation_id) for r in quotations.link_quotations(messages, "id", "thread", "n").collect()}
+    replies = {3: (1, 1), 13: (12, 12), 14: (13, 12), 23: (21, 21), 24: (22, 22), 33: (31, 31)}
+    assert found == {row[0]: replies.get(row[0], (None, row[0])) for row in rows}
