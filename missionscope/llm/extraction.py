@@ -4,9 +4,9 @@ The first pass looks at each block alone: its length, the share of its letters
 inside links, and how many of its words are common function words. Menus and
 notices have many links or few such words; running text has few links and many
 such words. Markup that names its purpose (``nav``, ``footer``, a class ``ad``,
-``article``) decides before the words do. Blocks too short to tell stay open
-until the second pass, where they inherit the label of the nearest decided
-blocks.
+``article``) decides before the words do. Blocks too short to tell, or with a
+middling share of function words, stay open until the second pass, where they
+inherit the label of the nearest decided blocks.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ PURPOSE = regex.compile(
 )
 WORD = regex.compile(r"\p{L}+")
 
-SHORT, LONG = 70, 200
+SHORT = 70
 MOST_LINKS = 0.33
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.15, 0.28
 
@@ -122,7 +122,7 @@ class BlockParser(HTMLParser):
 
 
 def classify(blocks: list[Block]) -> None:
-    """Label every block: first by its own features, then short ones by their neighbours."""
+    """Label every block: first by its own features, then open ones by their neighbours."""
     for block in blocks:
         links = block.linked / len(block.text)
         words = [w.lower() for w in WORD.findall(block.text)]
@@ -136,7 +136,7 @@ def classify(blocks: list[Block]) -> None:
         elif common >= MANY_STOP_WORDS:
             block.good = True
         else:
-            block.good = False if common < FEW_STOP_WORDS or len(block.text) < LONG else None
+            block.good = False if common < FEW_STOP_WORDS else None
     before: list[bool | None] = []
     label = None
     for block in blocks:
@@ -146,8 +146,10 @@ def classify(blocks: list[Block]) -> None:
     for block, earlier in zip(reversed(blocks), reversed(before), strict=True):
         if block.good is None:
             near = {x for x in (earlier, label) if x is not None}
-            # Neighbours that disagree, or none, leave it to the markup.
-            block.good = near.pop() if len(near) == 1 and not block.main else block.main
+            if block.main or not near:  # the markup decides
+                block.good = block.main
+            else:  # of neighbours that disagree, a paragraph follows the good one, a shorter block the other
+                block.good = all(near) or (any(near) and len(block.text) >= SHORT)
         elif not block.boilerplate:
             label = block.good
 

@@ -278,3 +278,14 @@ def test_replies_to_repeated_lines_and_empty_messages(spark):
     found = {r.id: (r.reply_to, r.conversation_id) for r in quotations.link_quotations(messages, "id", "thread", "n").collect()}
     replies = {3: (1, 1), 13: (12, 12), 14: (13, 12), 23: (21, 21), 24: (22, 22), 33: (31, 31)}
     assert found == {row[0]: replies.get(row[0], (None, row[0])) for row in rows}
+
+
+def test_middling_blocks_follow_their_neighbours():
+    # The pages are made up.
+    good = "This is the text that was written for all of the people who live in this old town by the sea."
+    open_ = "Fishermen repaired the harbour walls after heavy storms and sold fresh mackerel to visitors every morning."
+    bad = "Copyright Example Press Limited, registered office Harbour Street, telephone enquiries weekdays only."
+    words = extraction.WORD.findall(open_.lower())
+    assert 0.15 < sum(w in extraction.STOP_WORDS for w in words) / len(words) < 0.28 and 70 < len(open_) < 200
+    page = "".join(f"<p>{text}</p>" for text in (bad, open_, bad, open_, good, open_, good))
+    assert extraction.main_text(page) == "\n".join([open_, good, open_, good])
