@@ -11,6 +11,7 @@ inherit the label of the nearest decided blocks.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -42,6 +43,18 @@ INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
+# Start tags that end an open option, li or p whose end tag is left out, unless a tag of the second set lies between.
+IMPLIED_ENDS = {
+    "option": ({"option", "optgroup"}, {"select", "datalist"}),
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "p": (
+        set(
+            "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+            "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+        ),
+        {"button", "caption", "object", "table", "td", "template", "th"},
+    ),
+}
 # Words in a class, id or role that name a purpose other than the article's text.
 PURPOSE = regex.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|"
@@ -73,24 +86,42 @@ class BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str]] = []  # tag and its meaning: hidden, boilerplate, main, link or nothing
+        # Tag and its meaning: hidden, boilerplate, main, link or nothing; both are empty once closed before the tags inside.
+        self.open: list[tuple[str, str]] = []
+        self.places: dict[str, list[int]] = defaultdict(list)  # where each tag was opened, the innermost last
+        self.meanings: Counter[str] = Counter()  # of the open tags
         self.pieces: list[str] = []
         self.linked = 0
 
     def meaning(self, tag: str, attributes: list) -> str:
         if tag in HIDDEN:
             return "hidden"
-        in_main = any(m == "main" for _, m in self.open)
+        in_main = self.meanings["main"] > 0
         named = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role"))
         if tag in BOILERPLATE or (tag == "header" and not in_main) or (tag not in {"html", "body", *MAIN} and PURPOSE.search(named)):
             return "boilerplate"
         return "main" if tag in MAIN else "link" if tag == "a" else ""
 
+    def start_tag(self, tag: str, meaning: str) -> None:
+        self.places[tag].append(len(self.open))
+        self.meanings[meaning] += 1
+        self.open.append((tag, meaning))
+
+    def place(self, tag: str) -> int:
+        """Where the innermost open ``tag`` is, or -1."""
+        places = self.places[tag]
+        while places and (places[-1] >= len(self.open) or self.open[places[-1]][0] != tag):
+            places.pop()  # closed together with a tag around it
+        return places[-1] if places else -1
+
+    def close_from(self, place: int) -> None:
+        while len(self.open) > place:
+            self.meanings[self.open.pop()[1]] -= 1
+
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            meanings = [m for _, m in self.open if m in ("boilerplate", "main")]
-            self.blocks.append(Block(text, self.linked, "boilerplate" in meanings, "main" in meanings))
+            self.blocks.append(Block(text, self.linked, self.meanings["boilerplate"] > 0, self.meanings["main"] > 0))
         self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -98,26 +129,36 @@ class BlockParser(HTMLParser):
             self.pieces.append(" ")
         if tag not in INLINE:
             self.end_block()
+        for left_open, (ends, shields) in IMPLIED_ENDS.items():
+            if tag in ends and self.place(left_open) > max(map(self.place, shields)):
+                self.close_from(self.place(left_open))
         if tag in MAIN:  # a menu left open ends where the article begins
-            self.open = [(t, m) for t, m in self.open if m not in ("boilerplate", "link", "hidden") or t in {"aside", "dialog"}]
+            kept = [(t, m) for t, m in self.open if m not in ("boilerplate", "link", "hidden") or t in {"aside", "dialog"}]
+            self.close_from(0)
+            self.places.clear()
+            for t, m in kept:
+                self.start_tag(t, m)
         if tag not in VOID:
-            self.open.append((tag, self.meaning(tag, attrs)))
+            self.start_tag(tag, self.meaning(tag, attrs))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for place in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[place][0] == tag:
-                # An inline end tag closes itself only; a block's end closes all inside it.
-                self.open[place:] = self.open[place + 1 :] if tag in INLINE else []
-                break
+        place = self.place(tag)
+        if place < 0:
+            return
+        # An inline end tag closes itself only; a block's end closes all inside it.
+        if tag in INLINE and place < len(self.open) - 1:
+            self.meanings[self.open[place][1]] -= 1
+            self.open[place] = ("", "")
+        else:
+            self.close_from(place)
 
     def handle_data(self, data: str) -> None:
-        meanings = [m for _, m in self.open]
-        if "hidden" in meanings:
+        if self.meanings["hidden"] > 0:
             return
         self.pieces.append(data)
-        if "link" in meanings:
+        if self.meanings["link"] > 0:
             self.linked += len(data.strip())
 
 

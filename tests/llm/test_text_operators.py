@@ -280,6 +280,15 @@ def test_replies_to_repeated_lines_and_empty_messages(spark):
     assert found == {row[0]: replies.get(row[0], (None, row[0])) for row in rows}
 
 
+def test_text_after_many_unclosed_tags():
+    # The pages are made up.
+    text = "This is the text that was written for all of the people who live in this old town by the sea."
+    for start, item, end in (("<select>", "<option>One", "</select>"), ("<nav><ul>", "<li>One", "</ul></nav>"), ("<nav>", "<div>One", "</nav>")):
+        assert extraction.main_text(f"{start}{item * 500}{end}<p>{text}</p>") == text
+    assert extraction.main_text(f"<ul><li class='share'>Share this<li>{text}</ul><p class='ad'>Buy this<p>{text}") == f"{text}\n{text}"
+    assert extraction.main_text(f"<ul class='menu'><li><ul><li>{text}</ul><li>{text}</ul></b></div><p>{text}</p>") == text
+
+
 def test_middling_blocks_follow_their_neighbours():
     # The pages are made up.
     good = "This is the text that was written for all of the people who live in this old town by the sea."
