@@ -143,6 +143,17 @@ def test_surrogates_keep_form_identity_and_distinctness(spark):
     assert len(made) == 3000 and made.surrogate.is_unique and not set(made.surrogate) & set(made.value)
 
 
+def test_long_secrets_are_replaced_whole(spark):
+    # The keys are made up.
+    secrets = ["0123456789abcdef" * 8 + "ab", "0123456789ABCDEF" * 20, "sk-" + "a1B2c" * 30]
+    rows = surrogates.replace_personal_data(documents(spark, [f"key {s}, end" for s in secrets]), "doc_id", "key").collect()
+    for row in rows:
+        own = secrets[row.doc_id]
+        made = re.fullmatch("key (.*), end", row.text)[1]
+        assert row.n_replaced == 1 and len(made) == len(own)
+        assert not any(own[i : i + 16] in made for i in range(3, len(own) - 16))
+
+
 def test_spellings_of_one_entity_share_a_surrogate(spark):
     """Made-up numbers and addresses in several forms: the digits drawn are the same, the form stays."""
     spellings = {
