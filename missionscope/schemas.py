@@ -99,6 +99,21 @@ COUNTRIES = T.StructType(
 OFFICES = _text("office_id", "office_name", "country_code")
 SECTIONS = _text("office_id", "section_name")
 SOCIAL_LINKS = _text("office_id", "url")
+COUNTRY_PARTS = T.StructType(
+    [
+        T.StructField("country_code", T.StringType(), True),
+        T.StructField("n_offices", T.LongType(), True),
+        T.StructField("n_sections", T.LongType(), True),
+    ]
+)
+COUNTRY_SUMMARY = T.StructType(
+    [
+        *_text("country_code", "country_name").fields,
+        T.StructField("n_offices", T.LongType(), True),
+        T.StructField("avg_sections", T.DoubleType(), True),
+        T.StructField("gdp", T.DoubleType(), True),
+    ]
+)
 CURRENT_OFFICES = T.StructType(
     [
         *_text("office_id", "office_name", "country_code", "status", "office_type").fields,

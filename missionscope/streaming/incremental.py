@@ -14,6 +14,8 @@ query's first run; the provider of an existing checkpoint cannot change.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,7 +26,7 @@ from missionscope.sources.outputs import OutputSet, default_root, latest_version
 from missionscope.sources.tables import table_path
 
 
-def _source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     """A file stream over ``path``: a folder that receives part files, or a single file.
 
     A plain path is given as a one-name glob (its last character in
@@ -62,10 +64,13 @@ def _run(frame: DataFrame, output_dir: str, checkpoint_dir: str, name: str) -> N
         raise RuntimeError(f"streaming query {name} failed: {error}")
 
 
-def _folders(spark: SparkSession, job: str, output_dir: str | None, checkpoint_dir: str | None) -> tuple[str, str]:
+def stream_folders(
+    spark: SparkSession, job: str, source_path: str, output_dir: str | None, checkpoint_dir: str | None
+) -> tuple[str, str]:
+    """Where a stream keeps its output and progress: by default one place per job and source, so a restart goes on."""
     if output_dir and checkpoint_dir:
         return output_dir, checkpoint_dir
-    base = f"{default_root(spark, job)}/{new_version()}"
+    base = f"{default_root(spark, job)}/{hashlib.sha256(source_path.encode()).hexdigest()[:16]}"
     return output_dir or f"{base}/output", checkpoint_dir or f"{base}/checkpoint"
 
 
@@ -77,7 +82,7 @@ def stream_social_links_from(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every office-extract file not yet seen under ``source_path``; return the sink."""
-    rows = _source(spark, source_path, schemas.OFFICE_EXTRACT, max_files_per_trigger)
+    rows = parquet_stream(spark, source_path, schemas.OFFICE_EXTRACT, max_files_per_trigger)
     _run(social_links(rows), output_dir, checkpoint_dir, "social_links")
     return spark.read.parquet(output_dir)
 
@@ -90,7 +95,7 @@ def stream_clean_sections_from(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append section pairs never seen before, across batches and restarts; return the sink."""
-    rows = _source(spark, source_path, schemas.SECTION_EXTRACT, max_files_per_trigger)
+    rows = parquet_stream(spark, source_path, schemas.SECTION_EXTRACT, max_files_per_trigger)
     _run(sections(rows), output_dir, checkpoint_dir, "clean_sections")
     return spark.read.parquet(output_dir)
 
@@ -119,7 +124,7 @@ def stream_current_offices_from(
         outputs.write("offices", latest_states(states))
         outputs.commit()
 
-    rows = _source(spark, source_path, schemas.OFFICE_SNAPSHOTS, max_files_per_trigger)
+    rows = parquet_stream(spark, source_path, schemas.OFFICE_SNAPSHOTS, max_files_per_trigger)
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
     writer.start().awaitTermination()
     if latest_version(spark, register_dir) is None:
@@ -135,8 +140,9 @@ def stream_social_links(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Extract links from the office extract in ``source_dir`` as a stream; return the sink."""
-    out, cp = _folders(spark, "stream_social_links", output_dir, checkpoint_dir)
-    return stream_social_links_from(spark, table_path(source_dir, "office_extract"), out, cp, max_files_per_trigger)
+    source = table_path(source_dir, "office_extract")
+    out, cp = stream_folders(spark, "stream_social_links", source, output_dir, checkpoint_dir)
+    return stream_social_links_from(spark, source, out, cp, max_files_per_trigger)
 
 
 def stream_clean_sections(
@@ -147,8 +153,9 @@ def stream_clean_sections(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Deduplicate the section extract in ``source_dir`` as a stream; return the sink."""
-    out, cp = _folders(spark, "stream_clean_sections", output_dir, checkpoint_dir)
-    return stream_clean_sections_from(spark, table_path(source_dir, "section_extract"), out, cp, max_files_per_trigger)
+    source = table_path(source_dir, "section_extract")
+    out, cp = stream_folders(spark, "stream_clean_sections", source, output_dir, checkpoint_dir)
+    return stream_clean_sections_from(spark, source, out, cp, max_files_per_trigger)
 
 
 def stream_current_offices(
@@ -159,8 +166,9 @@ def stream_current_offices(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep every office's latest known state from the dated exports in ``source_dir``."""
-    out, cp = _folders(spark, "stream_current_offices", output_dir, checkpoint_dir)
-    return stream_current_offices_from(spark, table_path(source_dir, "office_snapshots"), out, cp, max_files_per_trigger)
+    source = table_path(source_dir, "office_snapshots")
+    out, cp = stream_folders(spark, "stream_current_offices", source, output_dir, checkpoint_dir)
+    return stream_current_offices_from(spark, source, out, cp, max_files_per_trigger)
 
 
 def start_social_links_stream(
@@ -172,7 +180,7 @@ def start_social_links_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the link table current: a query that picks up new extract files every trigger."""
-    rows = _source(spark, source_path, schemas.OFFICE_EXTRACT, max_files_per_trigger)
+    rows = parquet_stream(spark, source_path, schemas.OFFICE_EXTRACT, max_files_per_trigger)
     return _start(social_links(rows), output_dir, checkpoint_dir, "social_links", processing_time)
 
 
@@ -185,5 +193,5 @@ def start_clean_sections_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the section table current, appending only pairs never seen before."""
-    rows = _source(spark, source_path, schemas.SECTION_EXTRACT, max_files_per_trigger)
+    rows = parquet_stream(spark, source_path, schemas.SECTION_EXTRACT, max_files_per_trigger)
     return _start(sections(rows), output_dir, checkpoint_dir, "clean_sections", processing_time)

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from comparison import assert_same_rows, data_dir, duck_for
 
-from missionscope.plans import audits, gdp_reports, history, link_reports, model, office_reports, reports
+from missionscope.plans import audits, exports, gdp_reports, history, link_reports, model, office_reports, overviews, reports
 from missionscope.plans.reference_sql import names, reference_sql
-from missionscope.streaming import incremental
+from missionscope.streaming import incremental, missed_exports
 
 QUERIES = {
     "build_regions": model.build_regions,
@@ -79,6 +79,10 @@ QUERIES = {
     "region_platform_trend": history.region_platform_trend_of,
     "build_social_accounts": history.build_social_accounts,
     "stream_current_offices": incremental.stream_current_offices,
+    "country_gdp_at_exports": exports.country_gdp_at_exports_of,
+    "repair_office_exports": exports.repair_office_exports,
+    "office_subtotals": overviews.office_subtotals_of,
+    "stream_missed_exports": missed_exports.stream_missed_exports,
 }
 
 DATASETS = ("sf0.001", "odd")
