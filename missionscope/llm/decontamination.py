@@ -213,6 +213,11 @@ def _covered(matches: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(places))).cast("long")
 
 
+def text_key(text: Column) -> Column:
+    """A 128-bit digest that stands for a whole text; null and empty texts share one."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
 def find_passages(
     docs: DataFrame,
     items: DataFrame,
@@ -223,16 +228,38 @@ def find_passages(
     window_words: int = WINDOW_WORDS,
     slack: int = SLACK,
 ) -> DataFrame:
-    """One row per document: ``key, n_words, n_hit, items, near_items``.
+    """One row per row of ``docs``: ``key, n_words, n_hit, items, near_items``, as :func:`passages_of_texts` finds them.
+
+    Keys may be null or repeat, also with different texts: rows go by their texts.
+    """
+    rows = docs.select(F.col(f"`{key}`").alias("_row_key"), text_key(F.col(f"`{text}`")).alias("text_key"))
+    found = passages_of_texts(docs, items, item_key, text, item_text, window_words, slack)
+    joined = rows.join(found, "text_key").drop("text_key")
+    return joined.select(F.col("_row_key").alias(key), *[c for c in joined.columns if c != "_row_key"])
+
+
+def passages_of_texts(
+    docs: DataFrame,
+    items: DataFrame,
+    item_key: str,
+    text: str = "text",
+    item_text: str = "text",
+    window_words: int = WINDOW_WORDS,
+    slack: int = SLACK,
+) -> DataFrame:
+    """One row per distinct text: ``text_key, n_words, n_hit, items, near_items``.
 
     ``n_hit`` counts the words inside any exact occurrence of a window and
     ``items`` holds the sorted ids (as text) of the items these belong to.
     ``near_items`` lists items of which a window nearly occurs: its two rarest
     words, moved by at most ``slack`` words against each other, and at least 80 %
-    of all its words within its length plus ``slack`` words on either side. ``key`` must
-    be unique and not null; null and empty texts have no words, and items without
-    an id or without words match nothing.
+    of all its words within its length plus ``slack`` words on either side. Null
+    and empty texts have no words, and items without an id or without words match
+    nothing.
     """
+    key = "text_key"
+    docs = docs.select(text_key(F.col(f"`{text}`")).alias(key), F.col(f"`{text}`").alias("text"))
+    text = "text"
     phrases = windows(items.where(F.col(item_key).isNotNull()), item_key, item_text, window_words).checkpoint()
     terms = phrases.select(F.explode("terms").alias("term")).distinct()
     chosen = rarest_terms(phrases, count_terms(docs, terms, text)).checkpoint()
@@ -246,7 +273,7 @@ def find_passages(
 
     keys = candidates.select("key")
     keys = F.broadcast(keys) if candidates.count() <= IDS_TO_BROADCAST else keys
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("t")).join(keys, "key", "left_semi")
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("t")).join(keys, "key", "left_semi").dropDuplicates(["key"])
     both = candidates.join(texts.select("key", words(F.col("t")).alias("w")), "key")
 
     def exact(c: Column) -> Column:

@@ -55,18 +55,27 @@ IMPLIED_ENDS = {
         {"button", "caption", "object", "table", "td", "template", "th"},
     ),
 }
-# Words in a class, id or role that name a purpose other than the article's text.
+# Words in a class, id or role that name a purpose other than the article's text. Those of the second pattern are hints
+# only: an element that holds most of the page's running text is the article all the same.
 PURPOSE = regex.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|breadcrumbs?|cookies?|consent|footer|menu|modal|nav|navbar|navigation|newsletter|"
+    r"pagination|popup|subscribe)(?:$|[\s_-])",
     regex.IGNORECASE,
 )
+HINT = regex.compile(
+    r"(?:^|[\s_-])(?:banner|header|masthead|notices?|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|toolbar|"
+    r"widget)(?:$|[\s_-])",
+    regex.IGNORECASE,
+)
+LAYOUT = regex.compile(r"(?:^|\s)(?:has|no|with|without)-\S+")  # such classes tell what a page holds, not what an element is
+COMMENTS = regex.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", regex.IGNORECASE)
+PARAGRAPHS = {"p", "blockquote", "dd", "td", "pre", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6"}
+SENTENCE_END = regex.compile(r"[.!?…。！？؟।][\p{Pf}\p{Pe}\"']*(?:\s|$)")
 WORD = regex.compile(r"\p{L}+")
 
 SHORT = 70
 MOST_LINKS = 0.33
-FEW_STOP_WORDS, MANY_STOP_WORDS = 0.15, 0.28
+HARDLY_ANY, FEW_STOP_WORDS, MANY_STOP_WORDS = 0.05, 0.15, 0.28  # the first for paragraphs with a whole sentence
 
 
 @dataclass
@@ -77,6 +86,8 @@ class Block:
     linked: int
     boilerplate: bool
     main: bool
+    paragraph: bool = True
+    hints: tuple[int, ...] = ()  # the open elements whose names hint at another purpose
     good: bool | None = None
 
 
@@ -86,10 +97,13 @@ class BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        # Tag and its meaning: hidden, boilerplate, main, link or nothing; both are empty once closed before the tags inside.
+        # Tag and its meaning: hidden, boilerplate, comments, hint, main, link or nothing; both are empty once closed before
+        # the tags inside.
         self.open: list[tuple[str, str]] = []
         self.places: dict[str, list[int]] = defaultdict(list)  # where each tag was opened, the innermost last
         self.meanings: Counter[str] = Counter()  # of the open tags
+        self.hints: dict[int, int] = {}  # number of each open element with a hint, by its place
+        self.n_hints = 0
         self.pieces: list[str] = []
         self.linked = 0
 
@@ -97,14 +111,22 @@ class BlockParser(HTMLParser):
         if tag in HIDDEN:
             return "hidden"
         in_main = self.meanings["main"] > 0
-        named = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role"))
-        if tag in BOILERPLATE or (tag == "header" and not in_main) or (tag not in {"html", "body", *MAIN} and PURPOSE.search(named)):
+        named = LAYOUT.sub("", " ".join(v or "" for k, v in attributes if k in ("class", "id", "role")))
+        whole = tag in {"html", "body", *MAIN}
+        if COMMENTS.search(named) and not whole:
+            return "comments"
+        if tag in BOILERPLATE or (tag == "header" and not in_main) or (PURPOSE.search(named) and not whole):
             return "boilerplate"
+        if HINT.search(named) and not whole:
+            return "hint"
         return "main" if tag in MAIN else "link" if tag == "a" else ""
 
     def start_tag(self, tag: str, meaning: str) -> None:
         self.places[tag].append(len(self.open))
         self.meanings[meaning] += 1
+        if meaning == "hint":
+            self.n_hints += 1
+            self.hints[len(self.open)] = self.n_hints
         self.open.append((tag, meaning))
 
     def place(self, tag: str) -> int:
@@ -117,11 +139,16 @@ class BlockParser(HTMLParser):
     def close_from(self, place: int) -> None:
         while len(self.open) > place:
             self.meanings[self.open.pop()[1]] -= 1
+            self.hints.pop(len(self.open), None)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.meanings["boilerplate"] > 0, self.meanings["main"] > 0))
+            around = next((tag for tag, _ in reversed(self.open) if tag and tag not in INLINE), "")
+            boilerplate = self.meanings["boilerplate"] + self.meanings["comments"] > 0
+            self.blocks.append(
+                Block(text, self.linked, boilerplate, self.meanings["main"] > 0, around in PARAGRAPHS, tuple(self.hints.values()))
+            )
         self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -133,7 +160,7 @@ class BlockParser(HTMLParser):
             if tag in ends and self.place(left_open) > max(map(self.place, shields)):
                 self.close_from(self.place(left_open))
         if tag in MAIN:  # a menu left open ends where the article begins
-            kept = [(t, m) for t, m in self.open if m not in ("boilerplate", "link", "hidden") or t in {"aside", "dialog"}]
+            kept = [(t, m) for t, m in self.open if m not in ("boilerplate", "hint", "link", "hidden") or t in {"aside", "dialog"}]
             self.close_from(0)
             self.places.clear()
             for t, m in kept:
@@ -150,6 +177,7 @@ class BlockParser(HTMLParser):
         # An inline end tag closes itself only; a block's end closes all inside it.
         if tag in INLINE and place < len(self.open) - 1:
             self.meanings[self.open[place][1]] -= 1
+            self.hints.pop(place, None)
             self.open[place] = ("", "")
         else:
             self.close_from(place)
@@ -162,22 +190,63 @@ class BlockParser(HTMLParser):
             self.linked += len(data.strip())
 
 
-def classify(blocks: list[Block]) -> None:
-    """Label every block: first by its own features, then open ones by their neighbours."""
+def by_words(blocks: list[Block]) -> list[bool | None]:
+    """Whether each block reads as running text, by its length, links and function words; None if it can't be told.
+
+    Where no longer block of a page has many known function words, its language
+    is another one, and whole sentences take their place. A page of short blocks
+    alone is told by its sentences too.
+    """
+    common = []
     for block in blocks:
-        links = block.linked / len(block.text)
         words = [w.lower() for w in WORD.findall(block.text)]
-        common = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
-        if block.boilerplate or links > MOST_LINKS:
-            block.good = False
-        elif block.main:
-            block.good = True if len(block.text) >= SHORT else None
+        common.append(sum(w in STOP_WORDS for w in words) / max(len(words), 1))
+    plain = [block.linked / len(block.text) <= MOST_LINKS for block in blocks]
+    long = [own and not block.boilerplate and len(block.text) >= SHORT for block, own in zip(blocks, plain, strict=True)]
+    foreign = not any(own and share >= MANY_STOP_WORDS for own, share in zip(long, common, strict=True))
+    least = SHORT if any(long) else 0
+    found: list[bool | None] = []
+    for block, share, own in zip(blocks, common, plain, strict=True):
+        sentences = len(SENTENCE_END.findall(block.text)) if block.paragraph else 0
+        if not own:
+            found.append(False)
+        elif foreign and sentences and len(block.text) >= least:
+            found.append(True)
         elif len(block.text) < SHORT:
-            block.good = None
-        elif common >= MANY_STOP_WORDS:
-            block.good = True
+            found.append(None)
+        elif share >= MANY_STOP_WORDS:
+            found.append(True)
+        elif share >= (HARDLY_ANY if sentences else FEW_STOP_WORDS) or sentences > 1:
+            found.append(None)
+        else:
+            found.append(False)
+    return found
+
+
+def overrule_hints(blocks: list[Block], running: list[bool | None]) -> None:
+    """Blocks inside an element with a hint are boilerplate, unless it holds most of the page's running text."""
+    held: Counter[int] = Counter()
+    whole = 0
+    for block, good in zip(blocks, running, strict=True):
+        if good and not block.boilerplate:
+            whole += len(block.text)
+            held.update(dict.fromkeys(block.hints, len(block.text)))
+    for block in blocks:
+        block.boilerplate |= any(2 * held[hint] <= whole for hint in block.hints)
+
+
+def classify(blocks: list[Block]) -> None:
+    """Label every block: first by its own features, then open ones by their neighbours."""
+    running = by_words(blocks)
+    overrule_hints(blocks, running)
+    for block, good in zip(blocks, running, strict=True):
+        if block.boilerplate:
+            block.good = False
+        elif block.main:  # a paragraph or heading may be a link, a list of links is a menu
+            linked = block.linked / len(block.text) > MOST_LINKS and not (block.paragraph and len(block.text) >= SHORT)
+            block.good = False if linked else True if len(block.text) >= SHORT else None
         else:
-            block.good = False if common < FEW_STOP_WORDS else None
+            block.good = good
     before: list[bool | None] = []
     label = None
     for block in blocks:

@@ -106,14 +106,21 @@ def nearest_by_product(vectors: DataFrame, queries_are: str, best: int = BEST) -
 
     ``vectors(id, v)`` holds distinct ids; ``queries_are`` is the SQL condition
     that tells queries, which are candidates of all others too. Ties go to the
-    smaller id. Only vectors of the most frequent length take part.
+    smaller id. Vectors are compared with those of their own length; each length
+    is searched in turn.
     """
+    shared_dir(vectors.sparkSession)
+    lengths = sorted(r["n"] for r in vectors.where(queries_are).select(F.size("v").alias("n")).distinct().collect())
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    for length in lengths:
+        own = _nearest_of_one_length(vectors.where(F.size("v") == length), queries_are, best)
+        found = own if length == lengths[0] else found.union(own)
+    return found
+
+
+def _nearest_of_one_length(vectors: DataFrame, queries_are: str, best: int) -> DataFrame:
     spark = vectors.sparkSession
-    shared_dir(spark)
-    sizes = vectors.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if sizes is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    vectors = vectors.where(F.size("v") == sizes["n"]).withColumn("asked", F.expr(queries_are))
+    vectors = vectors.withColumn("asked", F.expr(queries_are))
     product = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     longest, n_queries = vectors.agg(F.max(product), F.count_if("asked")).first()
     n_pivots = int(min(MOST_PIVOTS, max(1, n_queries // QUERIES_PER_PIVOT)))

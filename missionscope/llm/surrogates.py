@@ -15,6 +15,8 @@ Everything runs as built-in Spark expressions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -242,7 +244,12 @@ def replace_personal_data(docs: DataFrame, key: str, secret: str, text: str = "t
     return joined.select(*columns, count.cast("long").alias("n_replaced"))
 
 
-def document_surrogates(spark: SparkSession, folder: str, secret: str = "missionscope") -> DataFrame:
+def secret_of(spark: SparkSession) -> str:
+    """The secret that the setting ``spark.missionscope.secret`` names, else one drawn for this call alone."""
+    return spark.conf.get("spark.missionscope.secret", None) or secrets.token_hex(32)
+
+
+def document_surrogates(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
     """Every document's text with its personal data replaced."""
     docs = read_columns(spark, folder, "documents", "doc_id", "text")
-    return replace_personal_data(docs, "doc_id", secret)
+    return replace_personal_data(docs, "doc_id", secret or secret_of(spark))

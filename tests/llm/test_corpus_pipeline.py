@@ -42,6 +42,9 @@ def folder(spark, tmp_path_factory):
         (55, "12 34 !!", "de"),
         (56, "the long story of the house and the garden " * 4000, "en"),
         (2, rows[1][1], "de"),  # a repeated row
+        (3, story(GERMAN, 80), "de"),  # another text under a used id
+        (None, f"{ENGLISH} 1 {PASSAGE} 2 {GERMAN}", "en"),  # a passage in a text without an id
+        (None, story(ENGLISH, 90), None),
         (None, story(ENGLISH, 90), None),
         (None, f"{story(GERMAN, 91)} +1 (222) 555-0101", None),  # an invented number
     ]
@@ -65,7 +68,7 @@ def test_decisions_take_effect(spark, folder):
         pytest.skip("no tokenizer file")
     found = corpus_pipeline.run(spark, folder).collect()
     ids = [r.doc_id for r in found]
-    assert sorted(i for i in ids if i is not None) == [*range(1, 41), 52, 56]
+    assert sorted(i for i in ids if i is not None) == sorted([*range(1, 41), 3, 52, 56])
     assert ids.count(None) == 2
     decoded = " ".join(r.decoded for r in found)
     assert "ana.ruiz" not in decoded and "555-0101" not in decoded.replace(" ", "")
