@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missionscope.llm.byte_pair import BytePairTokenizer, default_tokenizer, encode_texts
-from missionscope.llm.decontamination import find_passages
+from missionscope.llm.decontamination import passages_of_texts, text_key
 from missionscope.llm.language import UNDETERMINED, fit_languages, identify_languages
 from missionscope.llm.simhash import near_duplicates
-from missionscope.llm.surrogates import replace_personal_data
+from missionscope.llm.surrogates import replace_personal_data, secret_of
 from missionscope.llm.tables import read_columns
 from missionscope.session import shared_dir
 from missionscope.sources.tables import table_path
@@ -45,31 +45,37 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates: the one with the smallest id, ids before none.
 
-    Rows without an id stay; of rows that repeat an id, one stays.
+    Rows are told apart by id and text, so different texts under one id both
+    count, as do texts without an id; of rows alike in both, one stays.
     """
-    groups = near_duplicates(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), "doc_id")
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    once = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return once.unionByName(kept.where("doc_id IS NULL"))
+    given, names = numbered(docs)
+    row_id, text = F.col(names["doc_id"]), F.coalesce(names["text"], F.lit(""))
+    given = given.withColumn("text_number", F.xxhash64(text))
+    groups = near_duplicates(given.select("text_number", names["text"]), "text_number", names["text"])
+    groups = groups.select("text_number", "component_id").distinct()
+    rows = given.select(row_id.alias("row_id"), "text_number").groupBy("row_id", "text_number").count().checkpoint()
+    place = F.struct(F.col("row_id").isNull().alias("unnamed"), "row_id", "text_number", "count")
+    first = rows.join(groups, "text_number").groupBy("component_id").agg(F.min(place).alias("first")).select("first.*").checkpoint()
+    same = (given["text_number"] == first["text_number"]) & row_id.eqNullSafe(first["row_id"])
+    kept = given.join(first, same, "left_semi")
+    if not first.where("count > 1").isEmpty():
+        kept = kept.dropDuplicates([names["doc_id"], "text_number"])
+    return kept.select(*[F.col(name).alias(c) for c, name in names.items()])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item; rows without an id stay."""
+    """Drop documents that hold a passage of a benchmark item, whatever their ids."""
     items = read_columns(spark, sf_dir, "benchmark", "item_id", "text")
-    found = find_passages(docs.where("doc_id IS NOT NULL"), items, "doc_id", "item_id")
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    found = passages_of_texts(docs, items, "item_id").where("n_hit > 0")
+    return docs.join(found, text_key(docs["text"]) == found["text_key"], "left_anti")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by surrogates and bring ``n_chars`` up to date."""
     given, names = numbered(docs)
-    hidden = replace_personal_data(given, names["doc_id"], "missionscope", names["text"])
+    hidden = replace_personal_data(given, names["doc_id"], secret_of(spark), names["text"])
     hidden = hidden.select(*[F.col(name).alias(c) for c, name in names.items()])
     return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
