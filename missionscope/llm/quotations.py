@@ -1,8 +1,10 @@
 """Conversations rebuilt from the quotations in their messages.
 
 Lines that begin with ``>`` quote an earlier message, ``> >`` one that was quoted
-there. Quoted lines are stripped of their markers, normalised and hashed, and
-traced to the earlier messages of the thread that wrote the line themselves. The
+there. Quoted passages are stripped of their markers, normalised and hashed, and
+traced to the earlier messages of the thread that wrote them themselves. A passage
+is a line, or a sentence of consecutive lines, so that a quote wrapped at another
+width still finds its source. The
 most recent message quoted at the first level is the one a message replies to; if
 none is found there, as when that message had no text, the next level decides.
 Messages linked by replies form a conversation, and the quotes are removed.
@@ -20,6 +22,12 @@ from pyspark.sql import functions as F
 from missionscope.session import shared_dir
 
 MARKERS = r"^(?:[ \t]*>)+[ \t]?"
+SENTENCE_END = r"(?<=[.!?…。！？])\s+"
+# A line such as "On Monday Ann wrote:" just before a quote.
+ATTRIBUTION = (
+    r"(?m)^(?:(?:On|Am|Le|El|Il|Em|Op|\d)\b[^\n>]*|[^\n>]*@[^\n]*|(?:\p{Lu}[^\s>]* ){1,4})"
+    r"(?:wrote|schrieb|a écrit|escribió|ha scritto|escreveu|schreef|написала?)[^\n:]{0,60}:[ \t]*\r?\n(?=(?:[ \t]*\r?\n)?[ \t]*>)"
+)
 
 
 def quote_level(line: Column) -> Column:
@@ -33,6 +41,24 @@ def passage_hash(line: Column) -> Column:
     return F.when(plain.rlike(r"[\p{L}\p{N}]"), F.xxhash64(plain))
 
 
+def passages(body: Column) -> Column:
+    """``array<struct<level, hash>>`` of the distinct lines, and sentences of consecutive lines of one level, in an array of lines."""
+    marked = F.transform(body, lambda line: F.struct(quote_level(line).alias("level"), F.trim(F.regexp_replace(line, MARKERS, "")).alias("plain")))
+
+    def continued(line: Column, place: Column) -> Column:
+        before = F.get(marked, place - 1)
+        same = (before["level"] == line["level"]) & (before["plain"] != "") & (line["plain"] != "")
+        return F.concat(F.when(same, " ").otherwise(F.concat(F.lit("\n"), F.repeat(F.lit(">"), line["level"]), F.lit(" "))), line["plain"])
+
+    def sentences(block: Column) -> Column:
+        parts = F.split(F.regexp_replace(block, MARKERS, ""), SENTENCE_END)
+        return F.transform(parts, lambda part: F.struct(quote_level(block).alias("level"), passage_hash(part).alias("hash")))
+
+    blocks = F.split(F.array_join(F.transform(marked, continued), ""), "\n")
+    lines = F.transform(body, lambda line: F.struct(quote_level(line).alias("level"), passage_hash(line).alias("hash")))
+    return F.array_distinct(F.concat(lines, F.flatten(F.transform(blocks, sentences))))
+
+
 def answered_messages(lines: DataFrame) -> DataFrame:
     """``(_key, reply_to)``: the message that each one answers, from ``lines(_key, _thread, _order, level, hash)``."""
     # Of lines at the same place in the order, quotes come first and so never find each other's messages.
@@ -84,7 +110,7 @@ def link_quotations(messages: DataFrame, key: str, thread: str, order: str, text
     ranks the messages of a ``thread``. ``reply_to`` is the key of the message
     answered, null if none was found; ``n_quoted`` counts quoted lines; messages
     of one ``conversation_id`` (its first message's key) are read in ``order``. Null
-    texts stay null and quote nothing. Existing columns with these names are
+    texts stay null and quote nothing. Lines that announce a quote go with it. Existing columns with these names are
     replaced.
     """
     shared_dir(messages.sparkSession)
@@ -92,9 +118,9 @@ def link_quotations(messages: DataFrame, key: str, thread: str, order: str, text
     kept = [c for c in messages.columns if c.lower() not in added]
     body = F.split(F.col(f"`{text}`"), "\r?\n", -1)
     lines = messages.select(
-        F.col(key).cast("long").alias("_key"), F.col(thread).alias("_thread"), F.col(order).alias("_order"), F.explode(body).alias("line")
+        F.col(key).cast("long").alias("_key"), F.col(thread).alias("_thread"), F.col(order).alias("_order"), F.explode(passages(body)).alias("passage")
     )
-    lines = lines.select("_key", "_thread", "_order", quote_level(F.col("line")).alias("level"), passage_hash(F.col("line")).alias("hash"))
+    lines = lines.select("_key", "_thread", "_order", "passage.level", "passage.hash")
     lines = lines.where(F.col("hash").isNotNull())
     parents = answered_messages(lines).checkpoint()
     linked = parents.join(first_messages(parents), "_key")
@@ -103,7 +129,8 @@ def link_quotations(messages: DataFrame, key: str, thread: str, order: str, text
         linked.alias("found"), F.col(f"given.`{key}`") == F.col("found._key"), "left"
     )
     body = F.split(F.col(f"given.`{text}`"), "\r?\n", -1)
-    answer = F.array_join(F.filter(body, lambda line: quote_level(line) == 0), "\n")
+    own = F.split(F.regexp_replace(F.col(f"given.`{text}`"), ATTRIBUTION, ""), "\r?\n", -1)
+    answer = F.array_join(F.filter(own, lambda line: quote_level(line) == 0), "\n")
     clean = F.when(body.isNotNull(), F.trim(answer, F.lit(" \t\n")))
     return joined.select(
         *[clean.alias(text) if c == text else F.col(f"given.`{c}`") for c in kept],

@@ -24,7 +24,11 @@ from missionscope.llm.tables import read_columns
 from missionscope.session import shared_dir
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
-ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+ADDRESS = (
+    r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+    r"|(?<![0-9A-Za-z:])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![0-9A-Za-z:])"
+)
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:AKIA|ghp_|sk-|xox[bp]-)[0-9A-Za-z_-]{16,})(?![0-9A-Za-z])"
 ACCOUNT = r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
@@ -40,13 +44,27 @@ SEPARATORS = r"[ .()-]"
 GROUPED = ("phone", "card", "account", "social")
 # International calling codes of one, two or else three digits.
 CALLING_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+CYRILLIC = "абвгдежзиклмнопрстуфхцчшщэюя"
 UPPER, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Forms of address that announce a name, by gender.
 MALE_TITLES = "Mr|Herrn?|Monsieur|Señor|Господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Госпожа"
+OTHER_TITLES = "Dr|Prof|Доктор|Профессор"
+# Given names that announce a surname without a form of address; names that are also common words are left out.
+MALE_NAMES = (
+    "Ahmed|Alexander|Andreas|Andrew|Antonio|Carlos|Charles|Daniel|David|Edward|François|George|Giovanni|Hans|Henry|Ivan|Jacques|"
+    "James|Jean|John|José|Joseph|Juan|Karl|Luis|Marco|Michael|Mohammed|Paul|Pedro|Peter|Pierre|Richard|Robert|Stefan|Thomas|William|"
+    "Александр|Алексей|Андрей|Борис|Владимир|Дмитрий|Иван|Михаил|Николай|Сергей"
+)
+FEMALE_NAMES = (
+    "Alice|Ana|Anna|Anne|Barbara|Carmen|Catherine|Elena|Elizabeth|Emma|Fatima|Francesca|Giulia|Isabel|Jane|Julia|Karin|Laura|Linda|"
+    "Lucia|Margaret|Maria|María|Marie|Mary|Monika|Olga|Patricia|Sarah|Sophie|Susan|Ursula|"
+    "Анна|Екатерина|Елена|Ирина|Мария|Наталья|Ольга|Светлана|Татьяна"
+)
 _NAME = r"\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?"
-TITLED = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {_NAME}(?: {_NAME})?(?!\p{{L}})"
+_TITLE = rf"(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.?"
+NAMED = rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_TITLE} {_NAME}(?: {_NAME})?|(?:{MALE_NAMES}|{FEMALE_NAMES}) {_NAME})(?!\p{{L}})"
 
 GIVEN_NAMES = {
     ("latin", "male"): "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Leo Martin Noel Oscar Paul Robin Simon Tom Viktor",
@@ -79,6 +97,8 @@ def _reshaped(value: Column, seed: Column, kind: Column) -> Column:
         letter = (_draw(seed, place, 1 << 30) % letters).cast("int")
         return (
             F.when(char.rlike("[0-9]"), _draw(seed, place, 10).cast("string"))
+            .when(char.rlike("[а-яё]"), F.substr(F.lit(CYRILLIC), letter + 1, F.lit(1)))
+            .when(char.rlike("[А-ЯЁ]"), F.substr(F.lit(CYRILLIC.upper()), letter + 1, F.lit(1)))
             .when(char.rlike(r"\p{Lu}"), F.char(letter + 65))
             .when(char.rlike(r"\p{L}"), F.char(letter + 97))
             .otherwise(char)
@@ -104,7 +124,7 @@ def _surname(script: str, seed: Column) -> Column:
 def identity(kind: Column, value: Column) -> Column:
     """What all spellings of one entity share."""
     bare = F.when(kind.isin(*GROUPED), F.regexp_replace(value, SEPARATORS, ""))
-    return bare.when(kind == "email", F.translate(value, UPPER, SMALL)).otherwise(value)
+    return bare.when(kind.isin("email", "address"), F.translate(value, UPPER, SMALL)).otherwise(value)
 
 
 def in_form_of(kind: Column, value: Column, drawn: Column) -> Column:
@@ -135,7 +155,8 @@ def surrogate(kind: Column, value: Column, attempt: Column, secret: str) -> Colu
     open_card = F.concat(F.substr(shaped, F.lit(1), F.length(shaped) - 1), F.lit("0"))
     card = F.concat(F.substr(shaped, F.lit(1), F.length(shaped) - 1), ((_luhn(value) - _luhn(open_card) + 10) % 10).cast("string"))
     address = F.concat_ws(".", *[(_draw(seed, F.lit(i), 254) + 1).cast("string") for i in range(4)])
-    result = F.when(kind == "card", card).when(kind == "address", address)
+    long_address = F.regexp_replace(F.substring(F.sha2(seed, 256), 1, 32), "(.{4})(?!$)", "$1:")
+    result = F.when(kind == "card", card).when(kind == "address", F.when(value.contains(":"), long_address).otherwise(address))
     cyrillic = value.rlike(r"\p{IsCyrillic}")
     for (script, gender), names in GIVEN_NAMES.items():
         own = cyrillic if script == "cyrillic" else ~cyrillic
@@ -148,12 +169,13 @@ def surrogate(kind: Column, value: Column, attempt: Column, secret: str) -> Colu
 
 
 def kind_of(value: Column) -> Column:
-    """The kind of an entity that :data:`ENTITY` matched."""
+    """The kind of an entity that :data:`ENTITY` matched; null for an undivided number that is no card by its check digit."""
     return (
         F.when(value.contains("@"), "email")
         .when(value.rlike(rf"^(?:{ADDRESS})$"), "address")
         .when(value.rlike(rf"^(?:{SECRET})$"), "secret")
         .when(value.rlike(rf"^(?:{ACCOUNT})$"), "account")
+        .when(value.rlike(r"^\d{13,19}$") & (_luhn(value) != 0), F.lit(None))
         .when(value.rlike(rf"^(?:{CARD})$"), "card")
         .when(value.rlike(rf"^(?:{SOCIAL})$"), "social")
         .otherwise("phone")
@@ -161,16 +183,18 @@ def kind_of(value: Column) -> Column:
 
 
 def names_of(text: Column) -> Column:
-    """``array<struct<kind, value>>`` of the name parts that follow a form of address."""
+    """``array<struct<kind, value>>`` of the parts of names that a form of address or a common given name announces."""
 
     def parts(found: Column) -> Column:
-        gender = F.when(found.rlike(rf"^(?:{FEMALE_TITLES})\b"), "given female").otherwise("given male")
-        words = F.split(found, " ")
+        female = rf"^(?:{FEMALE_TITLES}|(?:(?:{OTHER_TITLES})\.? )?(?:{FEMALE_NAMES}))(?!\p{{L}})"
+        gender = F.when(found.rlike(female), "given female").otherwise("given male")
+        titled = found.rlike(rf"^{_TITLE} ")
+        words = F.when(titled, F.split(found, " ")).otherwise(F.split(F.concat(F.lit(" "), found), " "))
         last = F.struct(F.lit("surname").alias("kind"), F.element_at(words, -1).alias("value"))
         first = F.struct(gender.alias("kind"), F.element_at(words, 2).alias("value"))
         return F.when(F.size(words) > 2, F.array(first, last)).otherwise(F.array(last))
 
-    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)), parts))
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(NAMED), F.lit(0)), parts))
 
 
 def distinct_surrogates(entities: DataFrame, secret: str) -> DataFrame:
@@ -202,8 +226,8 @@ def replace_personal_data(docs: DataFrame, key: str, secret: str, text: str = "t
     All columns keep their names and order; one named ``n_replaced`` is
     replaced. ``key`` may repeat or be null: entities are gathered for each key
     and text together. Null texts stay null and count 0.
-    Names are recognised after a form of address and then replaced throughout
-    the row's text.
+    Names are recognised after a form of address or by a common given name before
+    a surname, and then replaced throughout the row's text.
     """
     kept = [c for c in docs.columns if c.lower() != "n_replaced"]
     source = docs.select(*kept)
@@ -212,6 +236,7 @@ def replace_personal_data(docs: DataFrame, key: str, secret: str, text: str = "t
     found = F.transform(
         F.regexp_extract_all(body, F.lit(ENTITY), F.lit(0)), lambda v: F.struct(kind_of(v).alias("kind"), v.alias("value"))
     )
+    found = F.filter(found, lambda e: e["kind"].isNotNull())
     # Should two rows ever share a hash, each merely knows the other's entities too.
     row = F.xxhash64(F.col(f"docs.`{key}`"), body)
     mentions = source.select(row.alias("row"), F.explode(F.array_distinct(F.concat(found, names_of(body)))).alias("e"))
@@ -230,7 +255,7 @@ def replace_personal_data(docs: DataFrame, key: str, secret: str, text: str = "t
     values = F.regexp_extract_all(body, F.lit(ENTITY), F.lit(0))
     lookup = F.map_from_entries(entities)
     replaced = F.zip_with(
-        F.split(body, ENTITY, -1), values, lambda between, value: F.concat(between, F.coalesce(F.element_at(lookup, value), F.lit("")))
+        F.split(body, ENTITY, -1), values, lambda between, value: F.concat(between, F.coalesce(F.element_at(lookup, value), value, F.lit("")))
     )
     def whole_word(name: Column) -> Column:
         return F.concat(F.lit(r"(?<!\p{L})"), name, F.lit(r"(?!\p{L})"))
@@ -238,8 +263,9 @@ def replace_personal_data(docs: DataFrame, key: str, secret: str, text: str = "t
     renamed = F.aggregate(
         F.col("found.names"), F.array_join(replaced, ""), lambda t, n: F.regexp_replace(t, whole_word(n["value"]), n["surrogate"])
     )
+    known = F.filter(values, lambda value: F.element_at(lookup, value).isNotNull())
     new = F.when(entities.isNull(), body).otherwise(renamed)
-    count = F.when(entities.isNull() | body.isNull(), 0).otherwise(F.size(values) + F.size(names_of(body)))
+    count = F.when(entities.isNull() | body.isNull(), 0).otherwise(F.size(known) + F.size(names_of(body)))
     columns = [new.alias(text) if c == text else F.col(f"docs.`{c}`") for c in kept]
     return joined.select(*columns, count.cast("long").alias("n_replaced"))
 

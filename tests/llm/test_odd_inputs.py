@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from missionscope.llm import decontamination, extraction, nearest, surrogates
+from missionscope.llm import decontamination, extraction, nearest, quotations, surrogates
 
 GOOD = "This is the text that was written for all of the people who live in this old town by the sea, and it is long."
 
@@ -80,3 +80,36 @@ def test_secrets_come_from_the_setting_or_are_new(spark):
         assert surrogates.secret_of(spark) == "made up for this test"
     finally:
         spark.conf.unset("spark.missionscope.secret")
+
+
+def test_personal_data_without_titles_and_numbers_that_are_no_cards(spark):
+    texts = [
+        "Contact John Miller or Dr. Anna Weber. Miller is in.",
+        "from 2001:db8::7f to 2001:DB8::7F at 10:20:30",
+        "почта иван@почта.рф",
+        "order 4111111111111112, card 4111111111111111",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    names, network, mail, numbers = (r.text for r in surrogates.replace_personal_data(docs, "doc_id", "key").orderBy("doc_id").collect())
+    found = re.fullmatch(r"Contact (\w+) (\w+) or Dr\. (\w+) (\w+)\. (\w+) is in\.", names)
+    assert found[2] == found[5] and not {"John", "Miller", "Anna", "Weber"} & set(found.groups())
+    assert found[3] in surrogates.GIVEN_NAMES["latin", "female"].split()
+    first, second = re.fullmatch(r"from (\S+) to (\S+) at 10:20:30", network).groups()
+    assert first == second and re.fullmatch("(?:[0-9a-f]{4}:){7}[0-9a-f]{4}", first)
+    assert re.fullmatch(r"почта [а-я]{4}@[а-я]{5}\.рф", mail) and "иван" not in mail
+    assert re.fullmatch(r"order 4111111111111112, card 4\d{15}", numbers) and "4111111111111111" not in numbers
+
+
+def test_quotes_wrapped_anew_find_their_message(spark):
+    rows = [
+        (1, 1, "The harbour opens at nine. Bring the\nlong rope and both of the\nlanterns, please."),
+        (2, 2, "Nothing to add."),
+        (3, 3, "On Monday Ann wrote:\n> The harbour opens\n> at nine. Bring the long rope and\n> both of the lanterns, please.\nI will. As Bob wrote: soon."),
+        (4, 4, "> > Bring the long\n> > rope and both of the lanterns, please.\n> I will.\n\nThanks."),
+        (5, 5, "word " * 200_000 + "\n> Thanks."),
+    ]
+    messages = spark.createDataFrame([(i, "t", n, text) for i, n, text in rows], "id long, thread string, n int, text string")
+    found = {r.id: r for r in quotations.link_quotations(messages, "id", "thread", "n").collect()}
+    assert {i: r.reply_to for i, r in found.items()} == {1: None, 2: None, 3: 1, 4: 3, 5: 4}
+    assert found[3].text == "I will. As Bob wrote: soon." and found[4].text == "Thanks."
+    assert found[5].text == ("word " * 200_000).strip()
