@@ -70,6 +70,21 @@ def test_collocations_equal_plain_counts(spark, monkeypatch):
     assert_same_rows(few.collect(), plain_collocations(rows, first=7))
 
 
+def test_texts_are_read_equally_often_however_many_phrases_there_are(spark, monkeypatch):
+    rows = [("en", " ".join(f"w{i * k % 97}" for i in range(40))) for k in range(1, 20)] * 40
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    table = texts(spark, rows).mapInArrow(counted, "lang string, text string")
+    monkeypatch.setattr(collocations, "PHRASES_PER_TRIE", 40)
+    assert_same_rows(collocations.mine_collocations(table).collect(), plain_collocations(rows))
+    assert read.value == 4 * len(rows)  # pairs, triples and quadruples in buckets, then all windows
+
+
 def test_collocations_of_no_text(spark):
     assert collocations.mine_collocations(texts(spark, [])).count() == 0
     assert collocations.mine_collocations(texts(spark, [(None, None), ("en", "one")])).count() == 0
