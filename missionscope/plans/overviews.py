@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from missionscope import schemas
@@ -104,6 +106,8 @@ def export_office_profiles(spark: SparkSession, source_dir: str, output_dir: str
 # Dependencies between columns.
 
 DEFAULT_MAX_ERROR = 0.01
+ROWS_AT_ONCE = 250_000
+EVEN_SHARE = 100
 
 
 def dependency_errors(table: DataFrame, column_sets: list[tuple[str, ...]]) -> DataFrame:
@@ -139,31 +143,103 @@ def dependency_errors(table: DataFrame, column_sets: list[tuple[str, ...]]) -> D
     return totals.join(named, ["number", "at"]).drop("number", "at")
 
 
+def even_columns(ids: DataFrame) -> tuple[list[int], int]:
+    """The columns whose rows can be dealt by value, as no value has over a hundredth of them, and the number of rows."""
+    values = ids.select(F.posexplode(F.array(*ids.columns)).alias("place", "value"))
+    counted = values.groupBy("place", "value").agg(F.count("*").alias("n")).groupBy("place")
+    found = counted.agg(F.sum("n").alias("n"), F.max(F.when(F.col("value").isNotNull(), F.col("n"))).alias("most")).collect()
+    n_rows = max((row["n"] for row in found), default=0)
+    return sorted(row["place"] for row in found if row["most"] and row["most"] <= min(n_rows / EVEN_SHARE, ROWS_AT_ONCE)), n_rows
+
+
+def grouped_errors(ids: DataFrame, choices: list[tuple[tuple[int, ...], int]], even: list[int], n_rows: int) -> DataFrame:
+    """``(choice, n_rows, n_tested, n_exceptions)`` of choices ``(left, right)`` that have an even column each.
+
+    The rows are dealt once by each even column. Rows that agree on the left side
+    then meet in one group if it has such a column, and only their sums leave it.
+    If just the right column is even, every combination of values is counted
+    whole in one group, and each left side's counts are put together afterwards.
+    """
+    dealt_by: dict[int, list[int]] = {place: [] for place in even}
+    for number, (left, right) in enumerate(choices):
+        dealt_by[next((c for c in left if c in dealt_by), right)].append(number)
+
+    def errors(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        own, results = key[0].as_py(), [pa.table([pa.array([], pa.int64())] * len(names), names=names)]
+        columns = [rows.column(name) for name in sources]
+        known = [column.is_valid().to_numpy() for column in columns]
+        values, codes = zip(*[np.unique(column.fill_null(0).to_numpy(), return_inverse=True) for column in columns], strict=True)
+        for number in dealt_by[own]:
+            left, right = choices[number]
+            code = codes[left[0]] if len(left) == 1 else codes[left[0]] * len(values[left[1]]) + codes[left[1]]
+            kept = np.logical_and.reduce([known[c] for c in (*left, right)])
+            found, n = np.unique((code * len(values[right]) + codes[right])[kept], return_counts=True)
+            if not len(found):
+                continue
+            sides = found // len(values[right])
+            first = np.flatnonzero(np.r_[True, sides[1:] != sides[:-1]])
+            sizes, most = np.add.reduceat(n, first), np.maximum.reduceat(n, first)
+            if own in left:
+                sums = [sizes.sum(), sizes[sizes > 1].sum(), (sizes - most).sum()]
+                result = [[number], [None], [None], [sums[0]], [None], [sums[1]], [sums[2]]]
+            else:
+                places = [sides[first]] if len(left) == 1 else np.divmod(sides[first], len(values[left[1]]))
+                named = [values[c][place] for c, place in zip(left, places, strict=True)]
+                nothing = [None] * len(first)
+                result = [np.full(len(first), number), named[0], named[1] if len(left) == 2 else nothing, sizes, most, nothing, nothing]
+            results.append(pa.table([pa.array(c, pa.int64()) for c in result], names=names))
+        return pa.concat_tables(results)
+
+    sources, names = ids.columns, ["choice", "left_1", "left_2", "n", "most", "n_tested", "n_exceptions"]
+    dealt = ids.withColumn("own", F.explode(F.array(*map(F.lit, even))))
+    value = F.get(F.array(*ids.columns), F.col("own"))
+    dealt = dealt.withColumn("part", F.pmod(value, F.lit(1 + n_rows // ROWS_AT_ONCE))).where("part IS NOT NULL")
+    found = dealt.groupBy("own", "part").applyInArrow(errors, ", ".join(f"{name} long" for name in names))
+    sums = [F.sum("n").alias("n"), F.max("most").alias("most"), F.sum("n_tested").alias("n_tested"), F.sum("n_exceptions").alias("n_exceptions")]
+    sides = found.groupBy("choice", "left_1", "left_2").agg(*sums)
+    tested = F.coalesce("n_tested", F.when(F.col("n") > 1, F.col("n")).otherwise(0))
+    return sides.groupBy("choice").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(tested).alias("n_tested"),
+        F.sum(F.coalesce("n_exceptions", F.col("n") - F.col("most"))).alias("n_exceptions"),
+    )
+
+
 def column_dependencies(table: DataFrame, max_error: float = DEFAULT_MAX_ERROR) -> DataFrame:
     """The smallest left sides of one or two columns that determine another column, but for a part of the rows.
 
-    Single columns come first. Two columns are tried only for what neither
-    determines alone; the driver holds one row per choice of columns.
+    Choices with a column of many values are counted where rows with equal values
+    meet, known by 64-bit hashes. The others have few combinations of values, which
+    are counted as they are. The driver holds one row per choice of columns.
     """
     columns, spark = sorted(table.columns), table.sparkSession
-    error = F.col("n_exceptions") / F.col("n_rows")
     schema = "left array<string>, right_column string, n_rows long, n_tested long, n_exceptions long, error double"
-
-    def found(column_sets: list[tuple[str, ...]]) -> list:
-        if not column_sets:
-            return []
-        kept = dependency_errors(table, column_sets).withColumn("error", error).where(F.col("error") <= max_error)
-        return kept.select(*[c.split(" ")[0] for c in schema.split(", ")]).collect()
-
-    single = found(list(combinations(columns, 2)))
-    determined = {(row["left"][0], row["right_column"]) for row in single}
-
-    def open_choice(left: tuple[str, str], right: str) -> bool:
-        return not any((one, right) in determined for one in left)
-
-    triples = [s for s in combinations(columns, 3) if any(open_choice(tuple(c for c in s if c != right), right) for right in s)]
-    double = [row for row in found(triples) if open_choice(tuple(row["left"]), row["right_column"])]
-    rows = spark.createDataFrame([tuple(row) for row in single + double], schema)
+    ids = table.select(*[F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(f"c{i}") for i, c in enumerate(columns)])
+    even, n_rows = even_columns(ids)
+    found: dict[tuple[tuple[str, ...], str], tuple] = {}
+
+    def keep(left: tuple[str, ...], right: str, row: Row) -> None:
+        error = row["n_exceptions"] / row["n_rows"]
+        if error <= max_error:
+            found[left, right] = (row["n_rows"], row["n_tested"], row["n_exceptions"], error)
+
+    def open_choice(left: tuple[str, ...], right: str) -> bool:
+        return len(left) == 1 or not any(((one,), right) in found for one in left)
+
+    places = range(len(columns))
+    choices = [(left, right) for size in (1, 2) for left in combinations(places, size) for right in places if right not in left]
+    choices = [(left, right) for left, right in choices if {*left, right} & {*even}]
+    if choices:
+        for row in grouped_errors(ids, choices, even, n_rows).collect():
+            left, right = choices[row["choice"]]
+            keep(tuple(columns[c] for c in left), columns[right], row)
+    others = [c for i, c in enumerate(columns) if i not in even]
+    for size in (2, 3):
+        sets = [s for s in combinations(others, size) if any(open_choice(tuple(c for c in s if c != right), right) for right in s)]
+        for row in dependency_errors(table, sets).collect() if sets else []:
+            keep(tuple(row["left"]), row["right_column"], row)
+    rows = [([*left], right, *figures) for (left, right), figures in found.items() if open_choice(left, right)]
+    rows = spark.createDataFrame(rows, schema)
     return rows.select(F.col("left")[0].alias("left_1"), F.get("left", F.lit(1)).alias("left_2"), *rows.columns[1:])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -134,3 +135,17 @@ def test_two_columns_determine_what_neither_does_alone(spark):
     got = [tuple(r) for r in overviews.column_dependencies(table, 0.0).collect()]
     assert sorted(got) == [("a", "b", "c", 8, 8, 0, 0.0), ("a", "c", "b", 8, 8, 0, 0.0), ("b", "c", "a", 8, 8, 0, 0.0)]
     assert overviews.column_dependencies(table.limit(0)).count() == 0
+
+
+def test_dependencies_write_few_rows_per_row_of_the_table(spark, monkeypatch):
+    draw = random.Random(5)
+    names = ["a", "b", "c", "d", "e", "f"]
+    rows = [(str(i // 2), str(i // 3), str(draw.randrange(400)), draw.choice("xyz"), draw.choice(["u", "v", None]), str(i // 2 % 5)) for i in range(1500)]
+    table = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in names))
+    monkeypatch.setattr(overviews, "ROWS_AT_ONCE", 200)  # several groups per column
+    counted = []
+    plain = overviews.dependency_errors
+    monkeypatch.setattr(overviews, "dependency_errors", lambda table, sets: counted.extend(sets) or plain(table, sets))
+    got = overviews.column_dependencies(table, 0.7).collect()
+    assert_same_rows(got, dependencies([dict(zip(names, row, strict=True)) for row in rows], names, 0.7))
+    assert {c for s in counted for c in s} <= {"d", "e", "f"}  # only columns of few values are written once per set
